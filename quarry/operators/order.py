@@ -72,3 +72,44 @@ def grouped_positions(df: DataFrame, group: list[str], order: list[Column | str]
     else:
         out = out.drop("__size")
     return out.drop("__gpos", "__first")
+
+
+def smallest_per_group(df: DataFrame, group: list[str], u: str, ties: list[str],
+                       wanted: dict, flag: str = "selected", buckets: int = 4096) -> DataFrame:
+    """Flag, in each group, the ``wanted[group value]`` rows with the smallest ``u``
+    (a number in [0, 1)), ties broken by ``ties``.
+
+    Exact without ordering every row: rows are counted per ``(group, bucket of u)``; the
+    bucket where each group's quota runs out is found from that small table, and only the
+    rows of that one bucket are numbered. ``wanted`` maps a group value tuple to a count.
+    """
+    b = F.floor(F.col(u) * buckets).cast("int")
+    staged = df.withColumn("__b", b)
+    counts = staged.groupBy(*group, "__b").agg(F.count(F.lit(1)).alias("n")).collect()
+    per_group: dict = {}
+    for r in counts:
+        per_group.setdefault(tuple(r[g] for g in group), []).append((r["__b"], r["n"]))
+    cut_rows = []
+    for key, items in per_group.items():
+        k = int(wanted.get(key, 0))
+        running = 0
+        cut, need = -1, 0
+        for bucket, n in sorted(items):
+            if running + n >= k:
+                cut, need = bucket, k - running
+                break
+            running += n
+        else:
+            cut, need = buckets, 0
+        cut_rows.append((*key, int(cut), int(need)))
+    spark = df.sparkSession
+    schema = ", ".join([f"`{g}` {staged.schema[g].dataType.simpleString()}" for g in group] + ["__cut int", "__need long"])
+    cuts = spark.createDataFrame(cut_rows, schema)
+    # one row per group: the per-group cut table is as small as the group count
+    joined = staged.join(F.broadcast(cuts), group, "left")
+    boundary = joined.filter(F.col("__b") == F.col("__cut"))
+    numbered = grouped_positions(boundary, group, [F.col(u), *ties], "__pos")
+    boundary_flags = numbered.select(*group, *ties, (F.col("__pos") <= F.col("__need")).alias("__inb"))
+    out = (joined.join(boundary_flags, [*group, *ties], "left")
+           .withColumn(flag, (F.col("__b") < F.col("__cut")) | F.coalesce(F.col("__inb"), F.lit(False))))
+    return out.drop("__b", "__cut", "__need", "__inb")

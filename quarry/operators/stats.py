@@ -101,9 +101,9 @@ def correlations(df: DataFrame, columns: list[str]) -> DataFrame:
         "a int, b int, column_a string, column_b string")
     # ``pairs`` is columns^2/2 rows built from the column list
     r = F.when((F.col("tot_n") >= 2) & F.col("va") & F.col("vb") & (F.col("ss_a") > 0) & (F.col("ss_b") > 0),
-               F.col("co") / F.sqrt(F.col("ss_a") * F.col("ss_b")))
+               F.least(F.greatest(F.col("co") / F.sqrt(F.col("ss_a") * F.col("ss_b")), F.lit(-1.0)), F.lit(1.0)))
     return (pairs.join(merged, ["a", "b"], "left")
-            .select("column_a", "column_b", F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)).alias("r"),
+            .select("column_a", "column_b", r.alias("r"),
                     F.coalesce(F.col("tot_n"), F.lit(0)).cast("long").alias("n_pairs")))
 
 
