@@ -76,3 +76,18 @@ def load_model(path: str):
     module_name, _, class_name = meta["class"].replace("org.apache.spark.ml", "pyspark.ml").rpartition(".")
     module = importlib.import_module(module_name)
     return getattr(module, class_name).load(path)
+
+
+def stream_table(spark: SparkSession, path: str, schema: T.StructType,
+                 max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """Files of a table as a stream with a declared schema.
+
+    A table is normally a folder that new files arrive in; a table stored as one local
+    file is streamed from its folder with a filter on its name.
+    """
+    reader = spark.readStream.schema(schema).format(fmt)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).load(os.path.dirname(path))
+    return reader.load(path)
