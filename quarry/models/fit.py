@@ -45,11 +45,9 @@ def lasso(target: str, alpha: float = 0.01) -> LinearRegression:
 
 def boosted_regressor(target: str, num_trees: int = 100, max_depth: int = 3, step: float = 0.1,
                       seed: int = 42, validation_col: str | None = None, tol: float = 0.01) -> GBTRegressor:
-    est = GBTRegressor(labelCol=target, featuresCol=FEATURES, maxIter=num_trees, maxDepth=max_depth,
-                       stepSize=step, seed=seed)
-    if validation_col:
-        est = est.setValidationIndicatorCol(validation_col).setValidationTol(tol)
-    return est
+    extra = {"validationIndicatorCol": validation_col, "validationTol": tol} if validation_col else {}
+    return GBTRegressor(labelCol=target, featuresCol=FEATURES, maxIter=num_trees, maxDepth=max_depth,
+                        stepSize=step, seed=seed, **extra)
 
 
 def boosted_multiclass(target: str, num_trees: int = 100, max_depth: int = 3, step: float = 0.1,
@@ -103,3 +101,18 @@ def probability_column(pred: DataFrame, index: int = 1, out: str = "p") -> DataF
     from pyspark.ml.functions import vector_to_array
 
     return pred.withColumn(out, vector_to_array(F.col("probability"))[index])
+
+
+# Rows per partition of a fit input: model fits run hundreds of small jobs, so a small
+# table is best held in few partitions, while a large one keeps one partition per slice of
+# this many rows.
+ROWS_PER_PARTITION = 250_000
+
+
+def right_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """``df`` in ``ceil(rows / rows_per_partition)`` partitions, cached for repeated fits."""
+    n = df.count()
+    parts = max(1, -(-n // rows_per_partition))
+    current = df.rdd.getNumPartitions()
+    sized = df.coalesce(parts) if parts < current else df.repartition(parts)
+    return sized.cache()
