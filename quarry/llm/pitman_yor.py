@@ -30,7 +30,7 @@ from quarry.llm.storage import saved
 from quarry.llm.words import as_bytes, mix, text_slices, word_codes
 
 END = np.uint64(1)
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
 #: Strengths to choose from by leave-one-out likelihood.
 STRENGTHS = np.array([0.1, 1, 10, 100, 1e3, 1e4, 1e5])
 EXACT = 64
@@ -100,7 +100,8 @@ class Block:
         before[1:] = self.tokens[:-1]
         # A text starts in the context that the end of a text leaves.
         before[np.concatenate([[0], np.cumsum(self.sizes[:-1])]).astype(np.int64)] = np.searchsorted(self.words, END)
-        codes = mix(mix(self.words[before]) + self.words[self.tokens])
+        # 56 bits tell the pairs apart and leave a byte less to send.
+        codes = mix(mix(self.words[before]) + self.words[self.tokens]) & ~np.uint64(255)
         self.pairs, first, self.pair_of = np.unique(codes, return_index=True, return_inverse=True)
         self.context, self.word = before[first], self.tokens[first]
 
@@ -116,6 +117,8 @@ def _asked(kind: str, block: int, keys: np.ndarray, sums: list[np.ndarray], bits
 
 
 _ASKED = pa.schema([("bucket", pa.int32()), ("kind", pa.string()), ("block", pa.int64()), ("keys", pa.binary()), ("sums", pa.list_(pa.binary()))])
+_ANSWER = pa.schema([("block", pa.int64()), ("kind", pa.string()), ("bucket", pa.int32()), ("data", pa.list_(pa.binary())), ("first", pa.binary()),
+                     ("facts", pa.list_(pa.int64()))])
 _ANSWERED = "block bigint, kind string, bucket int, data array<binary>, first binary, facts array<bigint>"
 
 
@@ -126,6 +129,9 @@ def _add_up(table: pa.Table) -> pa.Table:
     count each key once. ``facts`` holds, once per bucket and number, how many keys have a
     total, a total of one and of two, and the sum."""
     rows = sorted(table.to_pylist(), key=lambda row: row["block"])
+    if rows[0]["kind"] == "fit":  # one short array from each block
+        fit = np.sum([np.frombuffer(row["keys"], float) for row in rows], 0)
+        return pa.Table.from_pylist([{"block": -1, "kind": "fit", "bucket": 0, "data": [fit.tobytes()]}], _ANSWER)
     keys = [unpacked(row["keys"], "<u8") for row in rows]
     _, first, at = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
     leads = np.zeros(len(at), bool)
@@ -135,8 +141,7 @@ def _add_up(table: pa.Table) -> pa.Table:
     bounds = np.cumsum([0, *map(len, keys)])
     out = [{"block": row["block"], "kind": row["kind"], "bucket": row["bucket"], "data": [packed(own[at[i:j]].astype("<u4")) for own in totals],
             "first": packed(leads[i:j].astype("<u1")), "facts": facts if i == 0 else None} for row, i, j in zip(rows, bounds[:-1], bounds[1:], strict=True)]
-    return pa.Table.from_pylist(out, pa.schema([("block", pa.int64()), ("kind", pa.string()), ("bucket", pa.int32()), ("data", pa.list_(pa.binary())),
-                                                ("first", pa.binary()), ("facts", pa.list_(pa.int64()))]))
+    return pa.Table.from_pylist(out, _ANSWER)
 
 
 def _facts(answers: DataFrame, kind: str) -> list[int]:
@@ -245,10 +250,10 @@ def score_texts(docs: DataFrame, trained: str, seatings: int = 3, id_column: str
         asked.append({"bucket": -1, "kind": "fit", "block": block, "keys": np.array(fits).tobytes(), "sums": []})
         return pa.Table.from_pylist(asked, _ASKED)
 
-    sent = saved(gathered.groupBy("block").applyInArrow(send_customers, asked_type))
-    fits = [np.frombuffer(row[0], float) for row in sent.where("kind = 'fit'").select("keys").toLocalIterator()]
-    strength = float(STRENGTHS[np.argmax(np.sum(fits, 0))]) if fits else 1.0
-    seated = saved(sent.where("kind = 'seated'").groupBy("bucket", "kind").applyInArrow(_add_up, _ANSWERED))
+    sent = gathered.groupBy("block").applyInArrow(send_customers, asked_type)
+    seated = saved(sent.groupBy("bucket", "kind").applyInArrow(_add_up, _ANSWERED))
+    fit = seated.where("kind = 'fit'").select(F.element_at("data", 1)).first()
+    strength = float(STRENGTHS[np.argmax(np.frombuffer(fit[0], float))]) if fit else 1.0
     facts = np.array(_facts(seated, "seated") or [0] * 8 * seatings).reshape(seatings, 2, 4)[:, 0]
 
     def scored(table: pa.Table) -> pa.Table:
@@ -272,6 +277,6 @@ def score_texts(docs: DataFrame, trained: str, seatings: int = 3, id_column: str
                          "score": add(np.log10(chance / seatings)[own.pair_of])})
 
     names = texts.select("block", F.lit("text").alias("kind"), "ids")
-    everything = gathered.unionByName(seated.drop("facts")).join(names, ["block", "kind"], "left")
+    everything = gathered.unionByName(seated.where("kind = 'seated'").drop("facts")).join(names, ["block", "kind"], "left")
     schema = f"id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     return everything.groupBy("block").applyInArrow(scored, schema).withColumnRenamed("id", id_column)
