@@ -62,8 +62,8 @@ def _partitions(discount: float) -> np.ndarray:
 def draw_tables(customers: np.ndarray, weight: np.ndarray, discount: float, keys: np.ndarray, seating: int) -> np.ndarray:
     """Tables that serve each dish, drawn given its customers and the weight of a new table.
 
-    Up to EXACT customers the draw is exact; beyond, it is a Poisson law's normal
-    approximation around the most likely number.
+    Up to EXACT customers the draw is exact; beyond, one table is certain and the
+    others follow the normal approximation of a Poisson law.
     """
     tables = np.minimum(customers, 1)
     chance = (mix(keys + np.uint64(2 * seating + 1)) >> np.uint64(11)) * 2.0**-53
@@ -85,7 +85,7 @@ def draw_tables(customers: np.ndarray, weight: np.ndarray, discount: float, keys
         likely = a / discount * (1 - rest**discount)
         turn = (mix(keys[rows] + np.uint64(2 * seating + 2)) >> np.uint64(11)) * 2.0**-53
         noise = np.sqrt(-2 * np.log(np.maximum(chance[rows], 1e-300))) * np.cos(2 * np.pi * turn)
-        tables[rows] = np.clip(np.rint(likely + np.sqrt(likely) * noise), 1, n)
+        tables[rows] = np.clip(1 + np.rint(likely + np.sqrt(likely) * noise), 1, n)
     return tables
 
 
