@@ -13,6 +13,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 FEATURES = "features"
 # MLlib rejects unlimited depth; this is its largest accepted depth.
@@ -103,16 +104,12 @@ def probability_column(pred: DataFrame, index: int = 1, out: str = "p") -> DataF
     return pred.withColumn(out, vector_to_array(F.col("probability"))[index])
 
 
-# Rows per partition of a fit input: model fits run hundreds of small jobs, so a small
-# table is best held in few partitions, while a large one keeps one partition per slice of
-# this many rows.
-ROWS_PER_PARTITION = 250_000
+def right_sized(df: DataFrame, partitions: int = 4) -> DataFrame:
+    """``df`` in ``partitions`` parts, cached for repeated fits.
 
-
-def right_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """``df`` in ``ceil(rows / rows_per_partition)`` partitions, cached for repeated fits."""
-    n = df.count()
-    parts = max(1, -(-n // rows_per_partition))
-    current = df.rdd.getNumPartitions()
-    sized = df.coalesce(parts) if parts < current else df.repartition(parts)
-    return sized.cache()
+    Rows are dealt by a hash of their plain columns and sorted, so a seeded fit sees the same
+    parts however the input was laid out. Fits run hundreds of small jobs: keep the number low
+    for small tables, and raise it so that a part fits in memory for large ones.
+    """
+    plain = [f.name for f in df.schema.fields if isinstance(f.dataType, AtomicType)]
+    return df.repartition(partitions, *plain).sortWithinPartitions(*plain).cache()

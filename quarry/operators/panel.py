@@ -1,8 +1,8 @@
 """Sensor readings -> daily per-subject panel.
 
 The roll-up is one conditional aggregate: every variable's daily mean, sample std or total is
-computed in the same hash aggregate, so the readings are shuffled once on their de-duplication
-key and the per-day partial aggregates once more (a tiny exchange).
+computed in the same hash aggregate. Readings are shuffled once, by subject and day: that
+brings repeats together and already holds all readings of a panel row.
 """
 
 from __future__ import annotations
@@ -17,11 +17,6 @@ from quarry.functions.parse import parse_number
 MEAN_STD = "mean_std"
 SUM = "sum"
 
-# Configuration tables are collected to build column expressions; they have one row per
-# variable, so anything beyond this size is a mistake rather than data.
-MAX_CONFIG_ROWS = 10_000
-
-
 # Column order of the daily panel for the study's declared variables: the mood target, the
 # two self-reported circumplex scores, the sensed totals, then the app categories.
 PANEL_VARIABLE_ORDER = (
@@ -96,9 +91,7 @@ class PanelSpec:
 
 def spec_from_domains(domains: DataFrame, target: str = "mood") -> PanelSpec:
     """Build the panel spec from the ``variable_domains`` configuration table."""
-    rows = domains.limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError("variable_domains is a configuration table; it has too many rows")
+    rows = domains.collect()  # one row per variable, each of which becomes panel columns
     variables = tuple(
         VariableSpec(r["variable"], r["lower"], r["upper"], r["daily_aggregate"],
                      bool(r["log_transform"]), r["description"])
@@ -148,7 +141,8 @@ def declared_readings(readings: DataFrame, spec: PanelSpec) -> DataFrame:
     return (readings
             .filter(F.col("variable").isin(spec.names))
             .select("id", "date", "time", "variable", "value")
-            .dropDuplicates(["id", "time", "variable", "value"])
+            .repartition("id", "date")
+            .dropDuplicates(["id", "date", "time", "variable", "value"])
             .withColumn("value", cap_value(spec)))
 
 

@@ -75,7 +75,7 @@ def stats_frame(spark, stats: dict[str, tuple[float | None, float | None]]) -> D
 def unstandardize(df: DataFrame, stats: DataFrame, expm1_columns: list[str] = ()) -> DataFrame:
     """``z * std + mean`` for every column found in ``stats``; then ``exp(x) - 1`` on
     ``expm1_columns``. Other columns pass unchanged."""
-    rows = stats.limit(100_000).collect()
+    rows = stats.where(F.col("column").isin(df.columns)).collect()
     exprs = {}
     for r in rows:
         c = r["column"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators.panel import PanelSpec, parse_readings, spec_from_domains
 from quarry.sources.tables import load
@@ -22,12 +23,9 @@ def panel_spec(spark: SparkSession, base_dir: str) -> PanelSpec:
 
 def imputation_plan(spark: SparkSession, base_dir: str) -> dict[str, str]:
     """``panel column -> method`` with panel names (dots as underscores)."""
-    from quarry.operators.panel import MAX_CONFIG_ROWS, panel_name
-
-    rows = load(spark, base_dir, "imputation_plan").limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError("imputation_plan is a configuration table; it has too many rows")
-    return {panel_name(r["panel_column"]): r["method"] for r in rows}
+    column = F.replace("panel_column", F.lit("."), F.lit("_"))
+    plan = load(spark, base_dir, "imputation_plan").select(column.alias("column"), "method")
+    return dict(plan.where(F.col("column").isin(panel_spec(spark, base_dir).measures)).collect())
 
 
 def impressions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -68,17 +68,18 @@ def _split_write(rows: DataFrame, out_dir: str, name: str) -> dict:
             "quarantined": c["quarantined"]}
 
 
-def check_scoring_schema(scoring: DataFrame) -> None:
+def check_scoring_schema(stored: DataFrame) -> None:
     """The scoring table must have the labelled columns minus labels and leaks, in order."""
     expected = [(f.name, f.dataType) for f in IMPRESSIONS.fields if f.name not in LABEL_AND_LEAK_COLUMNS]
-    got = [(f.name, f.dataType) for f in scoring.schema.fields]
+    got = [(f.name, f.dataType) for f in stored.schema.fields]
     if got != expected:
         raise ValueError(f"scoring_impressions schema differs from impressions: {got} vs {expected}")
 
 
 def _scoring_checked(spark, base_dir):
     scoring = inputs.scoring_impressions(spark, base_dir)
-    check_scoring_schema(scoring)
+    # as the file has it: reading with the declared schema would hide a missing column
+    check_scoring_schema(spark.read.parquet(os.path.join(base_dir, "scoring_impressions.parquet")))
     trained = inputs.impressions(spark, base_dir).select("srch_id").distinct().withColumn("__seen", F.lit(True))
     rows = scoring.dropDuplicates()
     return (rows.join(trained, "srch_id", "left")
@@ -212,14 +213,16 @@ def destination_price_quantiles(spark: SparkSession, base_dir: str, accuracy: in
                     F.col("q")[2].alias("p75")))
 
 
-def destination_distinct_counts(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct counts per destination with HyperLogLog++ sketches."""
+def destination_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact distinct counts per destination: values are made distinct first, over all tasks,
+    so a busy destination is only counted, never held, in one."""
     rows = _both_tables(spark, base_dir, ["srch_destination_id", "prop_id", "srch_id", "visitor_location_country_id"])
-    return rows.groupBy("srch_destination_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("prop_id", rsd).alias("n_properties"),
-        F.approx_count_distinct("srch_id", rsd).alias("n_searches"),
-        F.approx_count_distinct("visitor_location_country_id", rsd).alias("n_countries"))
+    counted = {"prop_id": "n_properties", "srch_id": "n_searches", "visitor_location_country_id": "n_countries"}
+    values = F.explode(F.array(*[F.struct(F.lit(name).alias("what"), F.col(c).cast("long").alias("value")) for c, name in counted.items()]))
+    uses = rows.select("srch_destination_id", values.alias("v")).groupBy("srch_destination_id", "v.what", "v.value").agg(F.count(F.lit(1)).alias("n"))
+    return uses.groupBy("srch_destination_id").agg(
+        F.sum(F.when(F.col("what") == "n_properties", F.col("n"))).alias("n_rows"),
+        *[F.count(F.when(F.col("what") == name, F.col("value"))).alias(name) for name in counted.values()])
 
 
 # ---------------------------------------------------------------- labels, encoders, features

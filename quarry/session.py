@@ -41,11 +41,13 @@ def build_session(app_name: str = "quarry", master: str | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local test session), a fresh private folder is made
-    and recorded in the session so later calls agree.
+    A local session without the setting gets a fresh private folder, recorded in the session
+    so later calls agree. On a cluster no such folder would be shared, so the setting is needed.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         current = tempfile.mkdtemp(prefix="quarry-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -32,7 +32,7 @@ def panel_sink(state_dir: str, spec: P.PanelSpec) -> PartitionRecomputeSink:
     return PartitionRecomputeSink(
         state_dir, "date",
         prepare=lambda batch: P.parse_readings(batch).select(*LOG_COLUMNS),
-        recompute=recompute,
+        recompute=recompute, source=SENSOR_READINGS,
         side=P.quarantine_readings)
 
 

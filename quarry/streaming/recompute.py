@@ -2,8 +2,8 @@
 date) exactly equal to the batch job over everything received so far.
 
 Each micro-batch is written to a row log partitioned by ``(batch_id, key)``; then only the
-key values the batch touched are recomputed from the log (partition pruning reads just
-those folders) and their partitions of the result are overwritten. Both writes use dynamic
+key values the batch touched are recomputed from the log (a semi join whose keys prune the
+folders to read) and their partitions of the result are overwritten. Both writes use dynamic
 partition overwrite, so a micro-batch replayed after a failure or restart rewrites the same
 partitions with the same rows: nothing is counted twice, and late rows simply re-open the
 partition they belong to however late they come. Repeated rows are removed when a key is
@@ -15,14 +15,12 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BATCH = "batch_id"
-# The touched key values of one micro-batch are collected to prune the log read. They are
-# calendar dates, so a batch touches at most a few thousand; beyond this the whole log is
-# recomputed instead, which is slower but equally exact.
-MAX_TOUCHED_KEYS = 10_000
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -33,16 +31,17 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) ->
 class PartitionRecomputeSink:
     """``prepare(batch) -> rows`` turns a raw micro-batch into log rows carrying ``key``;
     ``recompute(log rows) -> result`` is the batch job restricted to some key values and
-    must return rows carrying ``key``. ``side`` optionally maps a raw micro-batch to rows
+    must return rows carrying ``key``. ``source`` is the schema of a raw micro-batch. ``side`` optionally maps a raw micro-batch to rows
     kept per batch in ``<state>/side`` (for example a quarantine of unusable input)."""
 
     def __init__(self, state_dir: str, key: str, prepare: Callable[[DataFrame], DataFrame],
                  recompute: Callable[[DataFrame], DataFrame],
-                 side: Callable[[DataFrame], DataFrame] | None = None):
+                 source: StructType, side: Callable[[DataFrame], DataFrame] | None = None):
         self.state_dir = state_dir
         self.key = key
         self.prepare = prepare
         self.recompute = recompute
+        self.source = source
         self.side = side
 
     @property
@@ -67,20 +66,22 @@ class PartitionRecomputeSink:
             if self.side is not None:
                 _overwrite_partitions(self.side(batch).withColumn(BATCH, F.lit(batch_id)), self.side_path, [BATCH])
             rows = self.prepare(batch).withColumn(BATCH, F.lit(batch_id)).persist()
-            touched = rows.select(self.key).distinct().limit(MAX_TOUCHED_KEYS + 1).collect()
-            if not touched:
+            if rows.isEmpty():
                 return
             _overwrite_partitions(rows, self.log_path, [BATCH, self.key])
-            rows.unpersist()
-            log = batch.sparkSession.read.parquet(self.log_path)
-            if len(touched) <= MAX_TOUCHED_KEYS:
-                values = [r[0] for r in touched]
-                log = log.filter(F.col(self.key).isin(values))
+            touched = rows.select(self.key).distinct()
+            log = batch.sparkSession.read.parquet(self.log_path).join(touched, self.key, "left_semi")
             result = self.recompute(log.drop(BATCH))
             _overwrite_partitions(result, self.result_path, [self.key])
+            rows.unpersist()
         finally:
             batch.unpersist()
 
     def result(self, spark) -> DataFrame:
         """The maintained table (empty until the first batch with rows commits)."""
-        return spark.read.parquet(self.result_path)
+        try:
+            return spark.read.parquet(self.result_path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.recompute(self.prepare(spark.createDataFrame([], self.source)))

@@ -35,7 +35,7 @@ def _recompute(log: DataFrame) -> DataFrame:
 
 
 def rates_sink(state_dir: str) -> PartitionRecomputeSink:
-    return PartitionRecomputeSink(state_dir, "search_date", prepare=_prepare, recompute=_recompute)
+    return PartitionRecomputeSink(state_dir, "search_date", prepare=_prepare, recompute=_recompute, source=SCHEMAS["impressions"])
 
 
 def start_rates_stream(impressions: DataFrame, state_dir: str, available_now: bool = True,
