@@ -12,6 +12,7 @@ lost executor or a repeated task leaves no half-written block.
 
 from __future__ import annotations
 
+import os
 import zlib
 from functools import lru_cache
 from itertools import count
@@ -23,9 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.pieces import Memo
 
 BLOCK_IDS = 1 << 18
+MEMO_ENTRIES = 800_000
 
 
 def bits_for(vocabulary_size: int) -> int:
@@ -61,22 +62,43 @@ def unpack(packed: bytes, bits: int, start: int, end: int) -> np.ndarray:
 
 
 class WordTokenizer:
-    """Encodes texts with a tokenizer whose tokens never span white space, word by word, so
-    that a repeated word is tokenized once."""
+    """Encodes texts word by word, so that a repeated word is tokenized once.
+
+    For tokenizers whose tokens never span white space or the border between a letter and a
+    mark of ``MARKS``, as most pre-tokenizers that split words ensure.
+    """
+
+    MARKS = ".,;:!?"
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.words = Memo(lambda word: np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes())
+        normalizer = self.tokenizer.normalizer
+        self.lowers = normalizer is not None and normalizer.normalize_str("AbZ") == "abz"
+        self.words: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {"": b""}
+
+    def split(self, word: str) -> tuple[str, str]:
+        """The word without the marks at its end, in the case the tokenizer sees, and the marks."""
+        stem = word.rstrip(self.MARKS)
+        if not stem[-1:].isalpha():
+            return word, ""
+        marks = word[len(stem) :]
+        return (stem.lower() if self.lowers and stem.isascii() and stem.isalpha() else stem), marks
 
     def learn(self, words: set[str]) -> None:
-        new = [word for word in words if word not in self.words]
-        if len(self.words) + len(new) > self.words.entries:
+        """Make sure that all the words are known; forgets others when there are too many."""
+        if len(self.words) + len(words) > MEMO_ENTRIES:
             self.words.clear()
-            new = list(words)
-        for word, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.words[word] = np.array(got.ids, "<u4").tobytes()
+        if len(self.stems) + 2 * len(words) > MEMO_ENTRIES:
+            self.stems = {"": b""}
+        parts = {word: self.split(word) for word in words if word not in self.words}
+        new = list({part for both in parts.values() for part in both if part not in self.stems})
+        for part, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            self.stems[part] = np.array(got.ids, "<u4").tobytes()
+        for word, (stem, marks) in parts.items():
+            self.words[word] = self.stems[stem] + self.stems[marks]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -87,6 +109,7 @@ class WordTokenizer:
 
 @lru_cache(maxsize=4)
 def _tokenizer(path: str) -> WordTokenizer:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
     return WordTokenizer(path)
 
 
@@ -96,7 +119,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
 
     Documents follow each other by ascending id, null ids first; rows that share an id are
     ordered by their text. A null or empty text is its end id alone. An empty table writes an
-    empty folder. The tokenizer must treat white space as a border between tokens.
+    empty folder. The tokenizer must suit :class:`WordTokenizer`.
     """
     kind = docs.schema[id_column].dataType
 

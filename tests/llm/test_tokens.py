@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from quarry.llm.packed_ids import bits_for, pack, read_token_files, unpack, write_token_files
+from quarry.llm.packed_ids import WordTokenizer, bits_for, pack, read_token_files, unpack, write_token_files
 from quarry.llm.piece_codec import _encoder, encode_and_decode
 from quarry.llm.token_counts import _transducer, count_tokens
 
@@ -26,6 +26,12 @@ def test_counts_and_ids_equal_the_library(piece_model):
     assert _transducer(piece_model).count(texts).tolist() == [len(ids) for ids in expected]
 
 
+def test_ids_by_word_equal_the_library(word_tokenizer):
+    texts = [text.replace("▁", "'s.").replace("²", "<|endoftext|>").replace("_", "<|ENDOFTEXT|>") for text in made_up_texts()]
+    expected = [found.ids for found in Tokenizer.from_file(word_tokenizer).encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in WordTokenizer(word_tokenizer).encode(texts)] == expected
+
+
 def test_token_counts_of_odd_rows(odd_docs, no_docs, piece_model):
     sp = SentencePieceProcessor(model_file=piece_model)
     got = sorted(map(tuple, count_tokens(odd_docs, piece_model).collect()), key=str)
