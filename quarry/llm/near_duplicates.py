@@ -3,7 +3,7 @@
 A signature has ``COORDINATES`` values, and two texts agree on each with a probability equal
 to the similarity of their shingle sets. Every coordinate-value pair is a slot that lists its
 documents. Pairs that agree on at least ``LEAST_MATCHES`` coordinates are compared on their
-full sets; a pair with similarity 0.8 agrees on fewer once in half a million times.
+full sets; a pair with similarity 0.8 agrees on fewer once in 66,000 times.
 
 A pair with enough matches also meets in one of the rarest ``COORDINATES - LEAST_MATCHES + 1``
 slots of each document, so only that prefix is posted, and slots that common phrases fill are
