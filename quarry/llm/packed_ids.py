@@ -79,10 +79,15 @@ class WordTokenizer:
         self.words: dict[str, bytes] = {}
         self.stems: dict[str, bytes] = {"": b""}
 
+    def ends_alone(self, letter: str) -> bool:
+        """Whether the tokenizer keeps marks apart from this letter; some end in a sign that joins them."""
+        normalizer = self.tokenizer.normalizer
+        return letter.isalpha() and (letter.isascii() or (normalizer.normalize_str(letter) if normalizer else letter).isalpha())
+
     def split(self, word: str) -> tuple[str, str]:
         """The word without the marks at its end, in the case the tokenizer sees, and the marks."""
         stem = word.rstrip(self.MARKS)
-        if not stem[-1:].isalpha():
+        if not self.ends_alone(stem[-1:]):
             return word, ""
         marks = word[len(stem) :]
         return (stem.lower() if self.lowers and stem.isascii() and stem.isalpha() else stem), marks

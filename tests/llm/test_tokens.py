@@ -32,6 +32,12 @@ def test_ids_by_word_equal_the_library(word_tokenizer):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in WordTokenizer(word_tokenizer).encode(texts)] == expected
 
 
+def test_every_letter_before_a_mark_equals_the_library(word_tokenizer):
+    words = [word for letter in map(chr, range(0x3000)) if letter.isalpha() for word in (f"a{letter}b", f"a{letter}.")]
+    expected = [found.ids for found in Tokenizer.from_file(word_tokenizer).encode_batch(words, add_special_tokens=False)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in WordTokenizer(word_tokenizer).encode(words)] == expected
+
+
 def test_token_counts_of_odd_rows(odd_docs, no_docs, piece_model):
     sp = SentencePieceProcessor(model_file=piece_model)
     got = sorted(map(tuple, count_tokens(odd_docs, piece_model).collect()), key=str)
