@@ -13,6 +13,7 @@ lost executor or a repeated task leaves no half-written block.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from functools import lru_cache
 from itertools import count
@@ -76,9 +77,32 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         normalizer = self.tokenizer.normalizer
         self.lowers = normalizer is not None and normalizer.normalize_str("AbZ") == "abz"
+        self.letters = self.known_letters()
         self.words: dict[str, bytes] = {}
         self.stems: dict[str, bytes] = {"": b""}
 
+    def prepared(self, text: str) -> list[str]:
+        """The pieces of a text that the tokenizer hands to its model."""
+        normalizer, pieces = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in pieces.pre_tokenize_str(text)] if pieces else [text]
+
+    def known_letters(self) -> dict[str, str]:
+        """Latin letters in the form that the model gets, if any run of them is one piece."""
+        forms = {letter: self.prepared(letter) for letter in map(chr, range(0x250)) if letter.isalpha()}
+        letters = {letter: form[0] for letter, form in forms.items() if len(form) == 1}
+        run = [*letters, *reversed(letters)]
+        return letters if self.prepared("".join(run)) == ["".join(map(letters.get, run))] else {}
+
+    def ids_of(self, parts: list[str]) -> list[list[int]]:
+        """Ids of each part; runs of known letters skip the steps before the model."""
+        known, tokenize, letter = self.letters.keys(), self.tokenizer.model.tokenize, self.letters.__getitem__
+        plain = [known >= set(part) for part in parts]
+        others = [part for part, skips in zip(parts, plain, strict=True) if not skips]
+        rest = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        return [[token.id for token in tokenize("".join(map(letter, part)))] if skips else next(rest).ids
+                for part, skips in zip(parts, plain, strict=True)]
+
     def ends_alone(self, letter: str) -> bool:
         """Whether the tokenizer keeps marks apart from this letter; some end in a sign that joins them."""
         normalizer = self.tokenizer.normalizer
@@ -87,7 +111,7 @@ class WordTokenizer:
     def split(self, word: str) -> tuple[str, str]:
         """The word without the marks at its end, in the case the tokenizer sees, and the marks."""
         stem = word.rstrip(self.MARKS)
-        if not self.ends_alone(stem[-1:]):
+        if stem[-1:] not in self.letters and not self.ends_alone(stem[-1:]):
             return word, ""
         marks = word[len(stem) :]
         return (stem.lower() if self.lowers and stem.isascii() and stem.isalpha() else stem), marks
@@ -100,8 +124,8 @@ class WordTokenizer:
             self.stems = {"": b""}
         parts = {word: self.split(word) for word in words if word not in self.words}
         new = list({part for both in parts.values() for part in both if part not in self.stems})
-        for part, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.stems[part] = np.array(got.ids, "<u4").tobytes()
+        for part, ids in zip(new, self.ids_of(new), strict=True):
+            self.stems[part] = struct.pack(f"<{len(ids)}I", *ids)
         for word, (stem, marks) in parts.items():
             self.words[word] = self.stems[stem] + self.stems[marks]
 
