@@ -3,6 +3,10 @@
 A table such as the imputed model table feeds many jobs. It is written once to the shared
 checkpoint folder (``spark.checkpoint.dir``) and read back, which also cuts its lineage:
 a lost executor re-reads the files instead of refitting the imputation models.
+
+Results are kept for the input they were made from: once a file in the input folder is added,
+removed or rewritten, the next call builds anew. A job with further arguments puts them in the
+name.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.session import scratch_path
 
@@ -19,10 +24,16 @@ _TABLES: dict = {}
 _LOCK = threading.Lock()
 
 
+def _input_state(spark: SparkSession, base_dir: str) -> tuple:
+    """Changes with the path, size or time of any file under ``base_dir``; reads no contents."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base_dir)
+    return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
+
 def materialized(spark: SparkSession, name: str, base_dir: str, build) -> DataFrame:
     """The table ``name`` built from ``base_dir`` by ``build()``, written once per
-    application and read back afterwards."""
-    key = (spark.sparkContext.applicationId, name, base_dir)
+    application and state of its input, and read back afterwards."""
+    key = (spark.sparkContext.applicationId, name, base_dir, _input_state(spark, base_dir))
     with _LOCK:
         path = _TABLES.get(key)
     if path is None:
@@ -36,8 +47,8 @@ def materialized(spark: SparkSession, name: str, base_dir: str, build) -> DataFr
 
 def remembered(spark: SparkSession, name: str, base_dir: str, build):
     """A small driver-side value (for example fitted statistics) computed once per
-    application."""
-    key = (spark.sparkContext.applicationId, "value:" + name, base_dir)
+    application and state of its input."""
+    key = (spark.sparkContext.applicationId, "value:" + name, base_dir, _input_state(spark, base_dir))
     with _LOCK:
         if key in _TABLES:
             return _TABLES[key]
