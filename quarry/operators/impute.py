@@ -171,13 +171,15 @@ def compare_rule_imputers(panel: DataFrame, columns: list[str], min_observed: in
     }
     filled = scored.select("column", "role", "x", *[fills[m].alias(f"f_{m}") for m in methods])
     test = filled.filter(F.col("role") == "test")
-    long = test.select("column", "x", F.explode(F.array(*[
-        F.struct(F.lit(m).alias("method"), F.col(f"f_{m}").alias("fill")) for m in methods])).alias("m")
-    ).select("column", "x", "m.method", "m.fill")
-    err = F.col("fill") - F.col("x")
-    return long.groupBy("column", "method").agg(
-        F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"),
-        F.count(F.lit(1)).alias("n_test"))
+    # One row holds all methods of a column, so equal errors are added up in the same order and
+    # tie exactly.
+    err = {m: F.col(f"f_{m}") - F.col("x") for m in methods}
+    totals = test.groupBy("column").agg(
+        F.count(F.lit(1)).alias("n_test"),
+        *[F.struct(F.lit(m).alias("method"), F.avg(F.abs(e)).alias("mae"), F.sqrt(F.avg(e * e)).alias("rmse")).alias(m)
+          for m, e in err.items()])
+    return (totals.select("column", "n_test", F.explode(F.array(*methods)).alias("m"))
+            .select("column", "m.method", "m.mae", "m.rmse", "n_test"))
 
 
 def best_method(scores: DataFrame, order: tuple[str, ...] = RULE_METHODS + ("knn", "forest")) -> DataFrame:
