@@ -3,9 +3,13 @@
 Each word is a context with a Chinese restaurant of its own, whose customers are the words
 that follow it; all of these restaurants share one parent, which serves words without regard
 to context. A table in a context sends one customer to the parent. For the predictions only
-the number of tables matters that serve a word in a context, so a Gibbs step lets all
-customers of a word in a context leave and draws their number of tables anew, given the
-parent. The score averages the predictive probabilities of several such seatings.
+the number of tables matters that serve a word in a context. Gibbs sampling starts from one
+table for each word in a context. In each round all customers of a word in a context leave and
+their number of tables is drawn anew, given the parent's shares of the words as its current
+tables imply them; then the parent's own tables are drawn anew, given the customers sent to it.
+Given these shares and one gamma draw for each context, the pairs don't depend on each other,
+so all are drawn at once and a round exchanges only totals of words. The score averages the
+predictive probabilities of several independent seatings.
 
 Texts are held as blocks of packed arrays. To look up or add up numbers of words and word
 pairs over the corpus, a block sends its distinct keys, sorted and cut into buckets by their
@@ -17,6 +21,7 @@ hold a pair see the same tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -26,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.storage import saved
+from quarry.llm.storage import release, saved
 from quarry.llm.words import as_bytes, mix, text_slices, word_codes
 
 END = np.uint64(1)
@@ -89,6 +94,27 @@ def draw_tables(customers: np.ndarray, weight: np.ndarray, discount: float, keys
     return tables
 
 
+def draw_masses(shapes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Gamma draws with the given shapes, by the method of Marsaglia and Tsang."""
+    chance = lambda at, turn: ((mix(keys[at] + np.uint64(turn)) >> np.uint64(11)) + np.uint64(1)) * 2.0**-53
+    size, left = shapes + 2 / 3, np.arange(len(shapes))
+    out = size * chance(left, 0) ** (1 / np.maximum(shapes, 1e-9))
+    for turn in range(1, 31, 3):  # each turn accepts 19 of 20 at least
+        noise = np.sqrt(-2 * np.log(chance(left, turn))) * np.cos(2 * np.pi * chance(left, turn + 1))
+        cube = np.maximum(1 + noise / np.sqrt(9 * size[left]), 1e-9) ** 3
+        good = np.log(chance(left, turn + 2)) < noise**2 / 2 + size[left] * (1 - cube + np.log(cube))
+        out[left[good]] *= cube[good]
+        left = left[~good]
+        if not len(left):
+            break
+    return out
+
+
+def pair_codes(words: np.ndarray, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """56 bits tell the pairs apart and leave a byte less to send."""
+    return mix(mix(words[context]) + words[word]) & ~np.uint64(255)
+
+
 class Block:
     """The texts of a block, its distinct words and its distinct pairs of neighbours."""
 
@@ -100,8 +126,7 @@ class Block:
         before[1:] = self.tokens[:-1]
         # A text starts in the context that the end of a text leaves.
         before[np.concatenate([[0], np.cumsum(self.sizes[:-1])]).astype(np.int64)] = np.searchsorted(self.words, END)
-        # 56 bits tell the pairs apart and leave a byte less to send.
-        codes = mix(mix(self.words[before]) + self.words[self.tokens]) & ~np.uint64(255)
+        codes = pair_codes(self.words, before, self.tokens)
         self.pairs, first, self.pair_of = np.unique(codes, return_index=True, return_inverse=True)
         self.context, self.word = before[first], self.tokens[first]
 
@@ -122,21 +147,23 @@ _ANSWER = pa.schema([("block", pa.int64()), ("kind", pa.string()), ("bucket", pa
 _ANSWERED = "block bigint, kind string, bucket int, data array<binary>, first binary, facts array<bigint>"
 
 
-def _add_up(table: pa.Table) -> pa.Table:
+def _add_up(table: pa.Table, parent: Callable[[np.ndarray, list[np.ndarray]], list[np.ndarray]] | None = None) -> pa.Table:
     """Totals of the keys of a bucket, sent back to each block that asked.
 
     ``first`` marks the keys for which the block is the first to ask, so that sums over blocks
     count each key once. ``facts`` holds, once per bucket and number, how many keys have a
-    total, a total of one and of two, and the sum."""
+    total, a total of one and of two, and the sum. ``parent`` derives the numbers to send back
+    from the keys and their totals."""
     rows = sorted(table.to_pylist(), key=lambda row: row["block"])
     if rows[0]["kind"] == "fit":  # one short array from each block
         fit = np.sum([np.frombuffer(row["keys"], float) for row in rows], 0)
         return pa.Table.from_pylist([{"block": -1, "kind": "fit", "bucket": 0, "data": [fit.tobytes()]}], _ANSWER)
     keys = [unpacked(row["keys"], "<u8") for row in rows]
-    _, first, at = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    known, first, at = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
     leads = np.zeros(len(at), bool)
     leads[first] = True
     totals = [np.bincount(at, np.concatenate([unpacked(row["sums"][i], "<u4") for row in rows])).astype(np.int64) for i in range(len(rows[0]["sums"]))]
+    totals = parent(known, totals) if parent else totals
     facts = [int(fact) for own in totals for fact in ((own > 0).sum(), (own == 1).sum(), (own == 2).sum(), own.sum())]
     bounds = np.cumsum([0, *map(len, keys)])
     out = [{"block": row["block"], "kind": row["kind"], "bucket": row["bucket"], "data": [packed(own[at[i:j]].astype("<u4")) for own in totals],
@@ -154,7 +181,7 @@ def _estimate(ones: int, twos: int) -> float:
     return min(max(ones / (ones + 2 * twos), 0.05), 0.95) if ones else 0.5
 
 
-def score_texts(docs: DataFrame, trained: str, seatings: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, trained: str, seatings: int = 3, rounds: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Log10 probability of every whole text, under a model of the rows where ``trained`` holds.
 
     ``trained`` is an SQL condition on the columns of ``docs``; null counts as false. Words are
@@ -163,7 +190,8 @@ def score_texts(docs: DataFrame, trained: str, seatings: int = 3, id_column: str
     ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (add-one estimate without context) and ``score``. Rows with null or repeated
     ids are scored like any other; other columns are ignored. Without training rows every token
-    is unknown.
+    is unknown. ``seatings`` are drawn independently, each in ``rounds`` (at least one) rounds of Gibbs
+    sampling.
     """
     kind = docs.schema[id_column].dataType.simpleString()
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.expr(trained), F.lit(False)).alias("trained"), F.col(text_column).alias("text"))
@@ -209,64 +237,117 @@ def score_texts(docs: DataFrame, trained: str, seatings: int = 3, id_column: str
                 yield pa.RecordBatch.from_pylist(asked, _ASKED)
 
     asked_type = "bucket int, kind string, block bigint, keys binary, sums array<binary>"
-    counts = saved(held.select("block", "data").mapInArrow(count_all, asked_type).groupBy("bucket", "kind").applyInArrow(_add_up, _ANSWERED))
+    counts = saved(held.select("block", "data").mapInArrow(count_all, asked_type).groupBy("bucket", "kind").applyInArrow(lambda table: _add_up(table), _ANSWERED))
+    release(docs.sparkSession)
     vocabulary, _, _, tokens = _facts(counts, "word") or [0] * 4
     types, ones, twos, _ = _facts(counts, "pair") or [0] * 4
     discount = _estimate(ones, twos)
     gathered = held.unionByName(counts.drop("facts"))
 
-    def parts(table: pa.Table) -> tuple[Block, dict[str, list[np.ndarray]], dict[str, np.ndarray]]:
-        """The block, and the totals that came back for its words and pairs."""
-        answers, text = {}, None
+    def parts(table: pa.Table) -> tuple[list[bytes], dict[str, list[np.ndarray]], dict[str, np.ndarray]]:
+        """What the block holds, and the totals that came back for its words and pairs."""
+        answers, held = {}, []
         for row in sorted(table.select(["kind", "bucket", "data", "first"]).to_pylist(), key=lambda row: row["bucket"]):
-            if row["kind"] == "text":
-                text = as_block(row["data"])
+            if row["kind"] in ("text", "held"):
+                held = row["data"]
             else:
                 answers.setdefault(row["kind"], []).append(row)
         totals = {name: [np.concatenate(own).astype(np.int64) for own in zip(*([unpacked(d, "<u4") for d in row["data"]] for row in found), strict=True)]
                   for name, found in answers.items()}
-        return text, totals, {name: np.concatenate([unpacked(row["first"], "<u1") for row in found]).astype(bool) for name, found in answers.items()}
-
-    def seat(own: Block, totals: dict, seating: int) -> np.ndarray:
-        """Tables of each pair, drawn with the parent and the contexts as the counts suggest them."""
-        (seen,), (pairs,) = totals["word"], totals["pair"]
-        weight = (1 + discount * seen[own.context] * types / max(tokens, 1)) * seen[own.word] / max(tokens, 1)
-        return draw_tables(pairs, weight, discount, own.pairs, seating)
-
-    def send_customers(table: pa.Table) -> pa.Table:
-        own, totals, first = parts(table)
-        (seen,), (pairs,), lead = totals["word"], totals["pair"], first["pair"]
-        sums = []
-        for seating in range(seatings):
-            tables = seat(own, totals, seating) * lead
-            sums += [np.bincount(at, tables, len(own.words)) for at in (own.word, own.context)]
-        block = table["block"][0].as_py()
+        return held, totals, {name: np.concatenate([unpacked(row["first"], "<u1") for row in found]).astype(bool) for name, found in answers.items()}
+
+    def prepare(table: pa.Table) -> pa.Table:
+        """Keeps the pairs whose tables are to be drawn, and seats every pair at one table."""
+        data, totals, first = parts(table)
+        own, (seen,), (pairs,) = as_block(data), totals["word"], totals["pair"]
+        use, block = first["pair"] & (pairs > 0), table["block"][0].as_py()
+        sums = [np.bincount(at[use], minlength=len(own.words)) for at in (own.word, own.context)]
         asked = _asked("seated", block, own.words, sums, bits)
+        many, once = np.flatnonzero(use & (pairs > 1)), use & (pairs == 1)
+        many = many[np.lexsort((own.word[many], own.context[many]))]  # in this order they take little space
+        alone = [np.bincount(at[once], minlength=len(own.words)) for at in (own.word, own.context)]
+        numbers = [own.context[many], own.word[many], pairs[many], *alone]
+        asked.append({"bucket": -1, "kind": "held", "block": block, "keys": packed(own.words), "sums": [packed(n.astype("<i8")) for n in numbers]})
         # How well each strength predicts a pair from all others.
-        use = lead & (pairs > 0)
         n, visits, chance = pairs[use], seen[own.context[use]], seen[own.word[use]] / max(tokens, 1)
         fits = [float((n * np.log((np.maximum(n - 1 - discount, 0) + (s + discount * visits * types / max(tokens, 1)) * chance) / (s + visits - 1))).sum())
                 for s in STRENGTHS]
         asked.append({"bucket": -1, "kind": "fit", "block": block, "keys": np.array(fits).tobytes(), "sums": []})
         return pa.Table.from_pylist(asked, _ASKED)
 
-    sent = gathered.groupBy("block").applyInArrow(send_customers, asked_type)
-    seated = saved(sent.groupBy("bucket", "kind").applyInArrow(_add_up, _ANSWERED))
+    def one_table(_, totals: list[np.ndarray]) -> list[np.ndarray]:
+        return [*totals, np.minimum(totals[0], 1)] * seatings
+
+    sent = saved(gathered.groupBy("block").applyInArrow(prepare, asked_type))
+    release(docs.sparkSession)
+    seated = saved(sent.where("kind <> 'held'").groupBy("bucket", "kind").applyInArrow(lambda table: _add_up(table, one_table), _ANSWERED))
     fit = seated.where("kind = 'fit'").select(F.element_at("data", 1)).first()
     strength = float(STRENGTHS[np.argmax(np.frombuffer(fit[0], float))]) if fit else 1.0
-    facts = np.array(_facts(seated, "seated") or [0] * 8 * seatings).reshape(seatings, 2, 4)[:, 0]
+    seated = seated.where("kind = 'seated'")
+    drawn = sent.where("kind = 'held'").select("block", F.concat(F.array("keys"), "sums").alias("data"), "kind", "bucket", F.lit(None).cast("binary").alias("first"))
+
+    def parents(seated: DataFrame) -> list[tuple[float, int, int]]:
+        """For each seating the parent's discount, its customers and its tables."""
+        facts = np.array(_facts(seated, "seated") or [0] * 12 * seatings).reshape(seatings, 3, 4).tolist()
+        return [(_estimate(served[1], served[2]), served[3], tables[3]) for served, _, tables in facts]
+
+    def draws(parent: list[tuple[float, int, int]], turn: int) -> tuple[Callable, Callable, Callable]:
+        """The steps of a round, given the parent of the round before."""
+        salts = [np.uint64(4 * (turn * seatings + seating)) for seating in range(seatings)]
+
+        def seat(words: np.ndarray, pairs: np.ndarray, context: np.ndarray, word: np.ndarray, customers: np.ndarray, before: list[np.ndarray], seating: int) -> np.ndarray:
+            served, opened, tables = before[3 * seating : 3 * seating + 3]
+            (less, visits, laid), salt = parent[seating], salts[seating]
+
+            def masses(at: np.ndarray, shapes: np.ndarray, step: int) -> np.ndarray:
+                out, use = np.zeros(len(words)), np.flatnonzero(np.bincount(at, minlength=len(words)))
+                out[use] = draw_masses(shapes[use], mix(words[use] + salt + np.uint64(step)))
+                return out[at]
+
+            share = (masses(word, served - less * tables, 1) + (1 + less * laid) / (vocabulary + 1)) / (1 + visits)
+            return draw_tables(customers, discount * masses(context, strength / discount + opened, 2) * share, discount, mix(pairs + salt), seating)
+
+        def send(table: pa.Table) -> pa.Table:
+            data, totals, _ = parts(table)
+            words, (context, word, customers, *alone) = unpacked(data[0], "<u8"), (unpacked(own, "<i8") for own in data[1:])
+            pairs, sums = pair_codes(words, context, word), []
+            for seating in range(seatings):
+                tables = seat(words, pairs, context, word, customers, totals["seated"], seating)
+                sums += [fixed + np.bincount(at, tables, len(words)) for at, fixed in zip((word, context), alone, strict=True)]
+            return pa.Table.from_pylist(_asked("seated", table["block"][0].as_py(), words, sums, bits), _ASKED)
+
+        def seat_parent(words: np.ndarray, totals: list[np.ndarray]) -> list[np.ndarray]:
+            out = []
+            for seating, ((less, _, laid), salt) in enumerate(zip(parent, salts, strict=True)):
+                served, opened = totals[2 * seating : 2 * seating + 2]
+                weight = less * draw_masses(np.array([1 / less + laid]), mix(np.array([salt])))[0] / (vocabulary + 1)
+                out += [served, opened, draw_tables(served, np.full(len(served), weight), less, mix(words + salt + np.uint64(3)), seating)]
+            return out
+
+        return seat, send, lambda table: _add_up(table, seat_parent)
+
+    release(docs.sparkSession)
+    parent = parents(seated)
+    for turn in range(rounds):
+        before, (seat, send, add_up) = seated, draws(parent, turn)
+        # No name for the rows between: it would keep their shuffle alive.
+        seated = saved(drawn.unionByName(before.drop("facts")).groupBy("block").applyInArrow(send, asked_type).groupBy("bucket", "kind").applyInArrow(add_up, _ANSWERED))
+        parent = parents(seated)
+        release(docs.sparkSession)
+
+    del sent, drawn
+    release(docs.sparkSession)
 
     def scored(table: pa.Table) -> pa.Table:
-        own, totals, _ = parts(table)
-        (seen,), (pairs,) = totals["word"], totals["pair"]
-        visits, chance = seen[own.context], np.zeros(len(own.pairs))
-        for seating, (_, once, twice, customers) in enumerate(facts.tolist()):
-            served, tables = totals["seated"][2 * seating : 2 * seating + 2]
-            less = _estimate(once, twice)
-            # In the parent each word has one table; the rest goes evenly to all words and one unknown.
-            parent = (np.maximum(served - less, 0) + (1 + less * vocabulary) / (vocabulary + 1)) / (1 + customers)
-            new = strength + discount * tables[own.context]
-            chance += (pairs - discount * seat(own, totals, seating) + new * parent[own.word]) / (strength + visits)
+        data, totals, _ = parts(table)
+        own, (seen,), (pairs,) = as_block(data), totals["word"], totals["pair"]
+        visits, chance, many = seen[own.context], np.zeros(len(own.pairs)), np.flatnonzero(pairs > 1)
+        for seating, (less, customers, laid) in enumerate(parent):
+            served, opened, tables = totals["seated"][3 * seating : 3 * seating + 3]
+            taken = np.minimum(pairs, 1)
+            taken[many] = seat(own.words, own.pairs[many], own.context[many], own.word[many], pairs[many], totals["before"], seating)
+            share = (served - less * tables + (1 + less * laid) / (vocabulary + 1)) / (1 + customers)
+            chance += (pairs - discount * taken + (strength + discount * opened[own.context]) * share[own.word]) / (strength + visits)
         ends = np.cumsum(own.sizes)[:-1]
         add = lambda values: np.array([part.sum() for part in np.split(values, ends)])
         base = np.log10((seen + 1) / (tokens + vocabulary + 1))
@@ -277,6 +358,7 @@ def score_texts(docs: DataFrame, trained: str, seatings: int = 3, id_column: str
                          "score": add(np.log10(chance / seatings)[own.pair_of])})
 
     names = texts.select("block", F.lit("text").alias("kind"), "ids")
-    everything = gathered.unionByName(seated.where("kind = 'seated'").drop("facts")).join(names, ["block", "kind"], "left")
+    last = before.withColumn("kind", F.lit("before")).unionByName(seated).drop("facts")
+    everything = gathered.unionByName(last).join(names, ["block", "kind"], "left")
     schema = f"id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     return everything.groupBy("block").applyInArrow(scored, schema).withColumnRenamed("id", id_column)

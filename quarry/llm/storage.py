@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+
+from pyspark.sql import DataFrame, SparkSession
 
 from quarry.session import checkpoint_dir
 
@@ -12,3 +14,10 @@ def saved(df: DataFrame) -> DataFrame:
     that is used twice runs once, and a lost executor doesn't repeat it."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def release(spark: SparkSession) -> None:
+    """Lets Spark delete the shuffles that nothing refers to any more. It does so only when the
+    driver collects garbage, which a loop over large tables can't wait for."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()

@@ -31,6 +31,19 @@ def test_scores_beat_a_model_without_context(spark):
     assert sum(row.base_score for row in held) / sum(row.n_tokens for row in held) < -1.5
 
 
+def test_scores_where_context_tells_nothing(spark):
+    # A made-up language of independent words, a few of them frequent. The best score is that of
+    # the words alone, which needs tables drawn under the strength that the scores use.
+    pick, chance = np.random.default_rng(3), 1 / np.arange(1, 31) ** 1.5
+    chance /= chance.sum()
+    drawn = pick.choice(30, (600, 40), p=chance)
+    docs = spark.createDataFrame([(i, " ".join(f"w{n}" for n in text)) for i, text in enumerate(drawn.tolist())], "doc_id long, text string")
+    got = [row for row in score_texts(docs, "doc_id % 4 <> 0").collect() if row.held_out]
+    # The end of a text follows each word with a chance of 1 in 41.
+    best = sum(np.log10(chance[drawn[row.doc_id]] * 40 / 41).sum() + np.log10(1 / 41) for row in got)
+    assert sum(row.score for row in got) / 41 / len(got) > best / 41 / len(got) - 0.005
+
+
 def test_probabilities_of_all_next_words_add_up_to_one(spark):
     # One-word texts: the score is the chance of the word at the start times that of the end.
     rows = [(i, word) for i, word in enumerate(["a"] * 5 + ["b"] * 3 + ["c"])]
