@@ -137,7 +137,7 @@ class Block:
 def _asked(kind: str, block: int, keys: np.ndarray, sums: list[np.ndarray], bits: int) -> list[dict]:
     """Rows that send sorted keys and numbers to be added up to their buckets."""
     cuts = np.searchsorted(keys >> np.uint64(64 - bits), np.arange(2**bits + 1)) if bits else [0, len(keys)]
-    return [{"bucket": b, "kind": kind, "block": block, "keys": packed(keys[i:j]), "sums": [packed(own[i:j].astype("<u4")) for own in sums]}
+    return [{"bucket": b, "kind": kind, "block": block, "keys": packed(keys[i:j]), "sums": [packed(own[i:j].astype("<u8")) for own in sums]}
             for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if i < j]
 
 
@@ -162,11 +162,11 @@ def _add_up(table: pa.Table, parent: Callable[[np.ndarray, list[np.ndarray]], li
     known, first, at = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
     leads = np.zeros(len(at), bool)
     leads[first] = True
-    totals = [np.bincount(at, np.concatenate([unpacked(row["sums"][i], "<u4") for row in rows])).astype(np.int64) for i in range(len(rows[0]["sums"]))]
+    totals = [np.bincount(at, np.concatenate([unpacked(row["sums"][i], "<u8") for row in rows])).astype(np.int64) for i in range(len(rows[0]["sums"]))]
     totals = parent(known, totals) if parent else totals
     facts = [int(fact) for own in totals for fact in ((own > 0).sum(), (own == 1).sum(), (own == 2).sum(), own.sum())]
     bounds = np.cumsum([0, *map(len, keys)])
-    out = [{"block": row["block"], "kind": row["kind"], "bucket": row["bucket"], "data": [packed(own[at[i:j]].astype("<u4")) for own in totals],
+    out = [{"block": row["block"], "kind": row["kind"], "bucket": row["bucket"], "data": [packed(own[at[i:j]].astype("<u8")) for own in totals],
             "first": packed(leads[i:j].astype("<u1")), "facts": facts if i == 0 else None} for row, i, j in zip(rows, bounds[:-1], bounds[1:], strict=True)]
     return pa.Table.from_pylist(out, _ANSWER)
 
@@ -252,7 +252,7 @@ def score_texts(docs: DataFrame, trained: str, seatings: int = 3, rounds: int =
                 held = row["data"]
             else:
                 answers.setdefault(row["kind"], []).append(row)
-        totals = {name: [np.concatenate(own).astype(np.int64) for own in zip(*([unpacked(d, "<u4") for d in row["data"]] for row in found), strict=True)]
+        totals = {name: [np.concatenate(own).astype(np.int64) for own in zip(*([unpacked(d, "<u8") for d in row["data"]] for row in found), strict=True)]
                   for name, found in answers.items()}
         return held, totals, {name: np.concatenate([unpacked(row["first"], "<u1") for row in found]).astype(bool) for name, found in answers.items()}
 

@@ -2,9 +2,10 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from quarry.llm.permutation_index import nearest_vectors
-from quarry.llm.pitman_yor import _partitions, draw_tables, score_texts
+from quarry.llm.pitman_yor import _ASKED, _add_up, _asked, _partitions, draw_tables, score_texts, unpacked
 from quarry.llm.quality import fit_quality, fit_trees, score_quality
 
 
@@ -61,6 +62,12 @@ def test_score_odd_rows(odd_docs, no_docs):
     assert score_texts(no_docs, "true").count() == 0
 
 
+def test_totals_beyond_32_bits():
+    rows = [row for block in (1, 2) for row in _asked("word", block, np.array([7], np.uint64), [np.array([3_000_000_000])], 0)]
+    got = _add_up(pa.Table.from_pylist(rows, _ASKED)).to_pylist()
+    assert [unpacked(row["data"][0], "<u8").tolist() for row in got] == [[6_000_000_000]] * 2
+
+
 def test_table_draws_follow_the_exact_law_and_its_limit():
     keys = np.arange(1, 20001, dtype=np.uint64) << np.uint64(8)
     for customers in (5, 64, 70):
