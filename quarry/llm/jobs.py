@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.byte_codec import encode_and_decode_bytes
 from quarry.llm.decontamination import find_leaks
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.packed_ids import read_token_files, write_token_files
@@ -21,7 +22,9 @@ from quarry.llm.piece_codec import encode_and_decode
 from quarry.llm.pitman_yor import score_texts
 from quarry.llm.quality import fit_quality, score_quality
 from quarry.llm.sharding import shard_documents
+from quarry.llm.target_resampling import rank_for_target
 from quarry.llm.token_counts import count_tokens
+from quarry.llm.whitening import whiten
 from quarry.session import scratch_path
 
 TOKEN_LIMIT = 4096
@@ -96,3 +99,20 @@ def balanced_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Eight shards of documents with nearly equal bytes, copies of a text together."""
     placed = shard_documents(read(spark, base_dir, "documents"), shards=8)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All embeddings on their four leading components."""
+    return whiten(read(spark, base_dir, "embeddings"))
+
+
+def target_draw(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark in their words."""
+    return rank_for_target(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
+
+
+def byte_round_trip(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of each document's byte-level BPE ids and of the bytes they decode to."""
+    coded = encode_and_decode_bytes(read(spark, base_dir, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
