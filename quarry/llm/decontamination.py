@@ -143,4 +143,5 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, least_match: int = 4, leas
                text_column: str = "text", item_id_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """``docs`` without the rows that :func:`find_leaks` reports."""
     leaks = _leaks(docs, benchmark, least_match, least_coverage, id_column, text_column, item_id_column, item_text_column)
-    return docs.join(leaks.select("doc_key").distinct(), F.xxhash64(docs[id_column], docs[text_column]) == F.col("doc_key"), "left_anti")
+    leaked = leaks.select("doc_key").distinct()
+    return docs.join(leaked, F.xxhash64(docs[id_column], docs[text_column]) == leaked["doc_key"], "left_anti")

@@ -208,9 +208,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     """
     grouped = _grouped(docs, shingle_words, percent, id_column, text_column)
     first = (grouped.where("n_shingles > 0").groupBy("root").agg(F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "text_key")).alias("first"))
-             .select(F.col("first.id").alias("_kept_id"), F.col("first.text_key").alias("_kept_text"), F.lit(False).alias("_every")))
+             .select(F.col("first.id").alias("kept_id"), F.col("first.text_key").alias("kept_text"), F.lit(False).alias("every")))
     wordless = grouped.where("n_shingles = 0").select("id", "text_key", F.lit(True)).distinct()
-    keyed = docs.withColumn("_text", F.xxhash64(text_column))
-    same = (keyed["_text"] == F.col("_kept_text")) & keyed[id_column].eqNullSafe(F.col("_kept_id"))
-    copy = F.row_number().over(Window.partitionBy("_kept_text", "_kept_id").orderBy("_kept_text"))
-    return keyed.join(first.union(wordless), same).withColumn("_copy", copy).where("_every or _copy = 1").select(*docs.columns)
+    # In a struct of its own, a row keeps its columns whatever their names are.
+    keyed = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_key"))
+    same = (F.col("text_key") == F.col("kept_text")) & F.col("id").eqNullSafe(F.col("kept_id"))
+    copy = F.row_number().over(Window.partitionBy("kept_text", "kept_id").orderBy("kept_text"))
+    return keyed.join(first.union(wordless), same).withColumn("copy", copy).where("every or copy = 1").select("row.*")

@@ -34,9 +34,8 @@ class PrefixEncoder:
         last: list[str] = [""] + [None] * len(chunk)
         for end, piece in self.endings.iter(chunk):
             start = end + 1 - len(piece)
-            while last[start] is None:  # characters that no piece ends with
-                start_gap = last.index(None)
-                last[start_gap] = chunk[start_gap - 1]
+            if last[start] is None:  # no piece ends there
+                last[start] = chunk[start - 1]
             if last[end + 1] is None and compatible[last[start], piece]:
                 last[end + 1] = piece
         return [piece if piece is not None else chunk[i - 1] for i, piece in enumerate(last)]

@@ -21,6 +21,7 @@ hold a pair see the same tables.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -31,8 +32,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.storage import release, saved
+from quarry.llm.storage import delete_written, release, saved, written
 from quarry.llm.words import as_bytes, mix, text_slices, word_codes
+from quarry.session import scratch_path
 
 END = np.uint64(1)
 BLOCK_BYTES = 16 << 20
@@ -280,7 +282,8 @@ def score_texts(docs: DataFrame, trained: str, seatings: int = 3, rounds: int =
 
     sent = saved(gathered.groupBy("block").applyInArrow(prepare, asked_type))
     release(docs.sparkSession)
-    seated = saved(sent.where("kind <> 'held'").groupBy("bucket", "kind").applyInArrow(lambda table: _add_up(table, one_table), _ANSWERED))
+    folder = scratch_path(docs.sparkSession, f"seatings-{uuid.uuid4().hex}")
+    seated = written(sent.where("kind <> 'held'").groupBy("bucket", "kind").applyInArrow(lambda table: _add_up(table, one_table), _ANSWERED), f"{folder}/0")
     fit = seated.where("kind = 'fit'").select(F.element_at("data", 1)).first()
     strength = float(STRENGTHS[np.argmax(np.frombuffer(fit[0], float))]) if fit else 1.0
     seated = seated.where("kind = 'seated'")
@@ -331,9 +334,12 @@ def score_texts(docs: DataFrame, trained: str, seatings: int = 3, rounds: int =
     for turn in range(rounds):
         before, (seat, send, add_up) = seated, draws(parent, turn)
         # No name for the rows between: it would keep their shuffle alive.
-        seated = saved(drawn.unionByName(before.drop("facts")).groupBy("block").applyInArrow(send, asked_type).groupBy("bucket", "kind").applyInArrow(add_up, _ANSWERED))
+        seated = written(drawn.unionByName(before.drop("facts")).groupBy("block").applyInArrow(send, asked_type).groupBy("bucket", "kind").applyInArrow(add_up, _ANSWERED),
+                         f"{folder}/{turn + 1}")
         parent = parents(seated)
         release(docs.sparkSession)
+        if turn:  # the scores need the last two rounds only
+            delete_written(docs.sparkSession, f"{folder}/{turn - 1}")
 
     del sent, drawn
     release(docs.sparkSession)

@@ -16,6 +16,19 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """The same rows, written to ``path`` and read back, for results that are deleted once they
+    are no longer needed."""
+    df.write.option("compression", "none").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def delete_written(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that :func:`written` made in this run."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def release(spark: SparkSession) -> None:
     """Lets Spark delete the shuffles that nothing refers to any more. It does so only when the
     driver collects garbage, which a loop over large tables can't wait for."""
