@@ -104,12 +104,14 @@ def probability_column(pred: DataFrame, index: int = 1, out: str = "p") -> DataF
     return pred.withColumn(out, vector_to_array(F.col("probability"))[index])
 
 
-def right_sized(df: DataFrame, partitions: int = 4) -> DataFrame:
+def right_sized(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """``df`` in ``partitions`` parts, cached for repeated fits.
 
-    Rows are dealt by a hash of their plain columns and sorted, so a seeded fit sees the same
-    parts however the input was laid out. Fits run hundreds of small jobs: keep the number low
-    for small tables, and raise it so that a part fits in memory for large ones.
+    The number comes from the session's ``spark.quarry.fitPartitions`` unless it is given; it is
+    4 without either. Rows are dealt by a hash of their plain columns and sorted, so a seeded fit
+    sees the same parts however the input was laid out. Fits run hundreds of small jobs: keep the
+    number low for small tables, and raise it so that a part fits in memory for large ones.
     """
+    partitions = partitions or int(df.sparkSession.conf.get("spark.quarry.fitPartitions", "4"))
     plain = [f.name for f in df.schema.fields if isinstance(f.dataType, AtomicType)]
     return df.repartition(partitions, *plain).sortWithinPartitions(*plain).cache()

@@ -160,8 +160,10 @@ def daily_aggregates(spec: PanelSpec) -> list[Column]:
 
 def daily_rollup(readings: DataFrame, spec: PanelSpec) -> DataFrame:
     """Every (id, date) with a usable declared reading, one column per measure, before the
-    target filter and the log transform."""
-    return declared_readings(readings, spec).groupBy("id", "date").agg(*daily_aggregates(spec))
+    target filter and the log transform. Readings are added up in a fixed order, so the same
+    readings give the same panel to the last digit."""
+    ordered = declared_readings(readings, spec).sortWithinPartitions("id", "date", "variable", "time", "value")
+    return ordered.groupBy("id", "date").agg(*daily_aggregates(spec))
 
 
 def log_transform(df: DataFrame, columns: list[str]) -> DataFrame:
