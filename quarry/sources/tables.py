@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from quarry.sources.exports import FORMAT
 from quarry.sources.schemas import SCHEMAS
 
 
@@ -24,7 +25,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     elif fmt == "csv" and not infer:
         raise ValueError("CSV input needs a declared schema (or infer=True)")
     if fmt == "csv":
-        df = reader.option("header", True).option("inferSchema", infer).csv(path)
+        df = reader.options(inferSchema=infer, multiLine=True, **FORMAT).csv(path)
     else:
         df = reader.format(fmt).load(path)
     if columns is not None:
@@ -40,12 +41,13 @@ def load(spark: SparkSession, base_dir: str, name: str, columns: list[str] | Non
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
                 partition_by: list[str] | None = None) -> None:
-    """Write a table; CSV output carries a header and no index column."""
+    """Write a table; CSV output carries a header and no index column. An empty text
+    comes back from CSV as null."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **FORMAT).csv(path)
     else:
         writer.format(fmt).save(path)
 
