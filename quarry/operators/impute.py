@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.order import seeded_uniform
+from quarry.operators.quantiles import column_medians
 
 KEY = "id"
 ORDER = "date"
@@ -30,7 +31,7 @@ def column_mean(df: DataFrame, column: str) -> float | None:
 
 
 def column_median(df: DataFrame, column: str) -> float | None:
-    return df.agg(F.median(column)).first()[0]
+    return column_medians(df, [column]).get(column)
 
 
 def group_mean_value(x: Column | str, fallback: float | None, key: str = KEY) -> Column:

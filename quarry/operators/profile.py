@@ -71,24 +71,6 @@ def coverage(df: DataFrame, prefix: str) -> DataFrame:
     return prof.select("column", (F.lit(100.0) - F.col("null_pct")).alias("coverage_pct"))
 
 
-def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Count, mean, sample std, min, interpolated quartiles and max per column.
-
-    Quartiles use exact ``percentile`` (linear interpolation between order statistics).
-    """
-    aggs = []
-    for i, c in enumerate(columns):
-        x = col(c).cast("double")
-        aggs += [F.count(x).alias(f"{i}_count"), F.avg(x).alias(f"{i}_mean"),
-                 F.stddev_samp(x).alias(f"{i}_std"), F.min(x).alias(f"{i}_min"),
-                 F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{i}_q"),
-                 F.max(x).alias(f"{i}_max")]
-    long = stack_rows(df.agg(*aggs), columns, ["count", "mean", "std", "min", "q", "max"])
-    return long.select("column", "count", "mean", "std", "min",
-                       F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
-                       F.col("q")[2].alias("p75"), "max")
-
-
 def describe_categorical(df: DataFrame, columns: list[str]) -> DataFrame:
     """Count, distinct count, most frequent value (as text; ties to the smallest value) and
     its frequency per column.

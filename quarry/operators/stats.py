@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.profile import col, stack_rows
+from quarry.operators.quantiles import column_quantiles, quantiles_of_ranked, ranked_values, same_keys
+
 
 def _pair_moments(columns: list[str]):
     """A ``mapInPandas`` function giving, per Arrow batch, the pairwise-complete count,
@@ -121,6 +123,19 @@ def high_correlations(corr: DataFrame, threshold: float = 0.6, exclude_perfect:
     return kept.select("column_a", "column_b", "r", F.row_number().over(w).cast("int").alias("rank"))
 
 
+def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Count, mean, sample std, min, interpolated quartiles and max per column."""
+    aggs = []
+    for i, c in enumerate(columns):
+        x = col(c).cast("double")
+        aggs += [F.count(x).alias(f"{i}_count"), F.avg(x).alias(f"{i}_mean"), F.stddev_samp(x).alias(f"{i}_std"),
+                 F.min(x).alias(f"{i}_min"), F.max(x).alias(f"{i}_max")]
+    moments = stack_rows(df.agg(*aggs), columns, ["count", "mean", "std", "min", "max"])
+    q = F.col("quantiles")
+    return moments.join(column_quantiles(df, columns, [0.25, 0.5, 0.75]), "column", "left").select(
+        "column", "count", "mean", "std", "min", q[0].alias("p25"), q[1].alias("p50"), q[2].alias("p75"), "max")
+
+
 def value_bounds(df: DataFrame, value: str) -> tuple[float | None, float | None, int]:
     row = df.agg(F.min(value).alias("lo"), F.max(value).alias("hi"), F.count(value).alias("n")).first()
     return row["lo"], row["hi"], row["n"]
@@ -224,15 +239,14 @@ def iqr_fences(df: DataFrame, group: str, value: str) -> DataFrame:
     """Per group: n, q1, q3 (interpolated), ``fence = q3 + 1.5 (q3 - q1)`` and the number of
     values above the fence. No rows are removed.
 
-    The per-group fences form a table with one row per group; it is joined back to count
-    the values above each fence.
+    Values above a fence are counted on the distinct values, not on the rows.
     """
-    fences = (df.groupBy(group)
-              .agg(F.count(value).alias("n"),
-                   F.percentile(value, F.array(F.lit(0.25), F.lit(0.75))).alias("q"))
-              .select(group, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
+    ranked = ranked_values(df, [group], value)
+    q = F.col("quantiles")
+    fences = (quantiles_of_ranked(ranked, [group], value, [0.25, 0.75])
+              .select(group, q[0].alias("q1"), q[1].alias("q3"))
               .withColumn("fence", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))))
-    above = (df.join(fences.select(group, "fence"), group)
-             .groupBy(group).agg(F.count_if(F.col(value) > F.col("fence")).alias("n_above")))
-    return fences.join(above, group, "left").select(
-        group, "n", "q1", "q3", "fence", F.coalesce("n_above", F.lit(0)).alias("n_above"))
+    return same_keys(ranked, fences, [group], "inner").groupBy(group, "q1", "q3", "fence").agg(
+        F.sum("n").alias("n"),
+        F.coalesce(F.sum(F.when(F.col(value) > F.col("fence"), F.col("n"))), F.lit(0)).alias("n_above")).select(
+        group, "n", "q1", "q3", "fence", "n_above")

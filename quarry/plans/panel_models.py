@@ -20,6 +20,7 @@ from quarry.operators import history as H
 from quarry.operators import impute as I
 from quarry.operators import scale as S
 from quarry.operators.order import global_positions, seeded_hash, seeded_uniform, smallest_per_group
+from quarry.operators.quantiles import column_medians
 from quarry.plans import inputs, sensor
 from quarry.plans.reuse import materialized, remembered
 from quarry.sources.tables import save_stats, write_table
@@ -102,13 +103,13 @@ def impute_by_plan(scaled: DataFrame, measures: list[str], plan: dict[str, str])
     model_targets = {c: m for c, m in methods.items() if m in MODEL_METHODS}
     df = model_fill_columns(scaled, measures, model_targets) if model_targets else scaled
     by_median = [c for c, m in methods.items() if m == "group_median"]
-    medians = scaled.agg(*[F.median(c).alias(c) for c in by_median]).first().asDict() if by_median else {}
+    medians = column_medians(scaled, by_median)
     fills = {}
     for c, m in methods.items():
         if m == "group_mean":
             fills[f"{c}__fill"] = I.group_mean_value(c, 0.0)
         elif m == "group_median":
-            fills[f"{c}__fill"] = I.group_median_value(c, medians[c] or 0.0)
+            fills[f"{c}__fill"] = I.group_median_value(c, medians.get(c, 0.0))
         elif m in MODEL_METHODS:
             fills[f"{c}__fill"] = F.coalesce(F.col(f"{c}__pred"), F.lit(0.0))
         else:

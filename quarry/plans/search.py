@@ -19,6 +19,7 @@ from quarry.operators import search as SE
 from quarry.operators import stats as ST
 from quarry.operators.metrics import log_loss, roc_auc
 from quarry.operators.order import seeded_uniform, smallest_per_group
+from quarry.operators.quantiles import column_medians
 from quarry.plans import inputs
 from quarry.sources.schemas import IMPRESSIONS, LABEL_AND_LEAK_COLUMNS
 from quarry.sources.tables import write_table
@@ -119,7 +120,7 @@ def competitor_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def impressions_describe_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
     df = inputs.impressions(spark, base_dir)
-    return PR.describe_numeric(df, PR.numeric_columns(df))
+    return ST.describe_numeric(df, PR.numeric_columns(df))
 
 
 def impressions_describe_categorical(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -297,9 +298,8 @@ def global_median_fill(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nulls of every numeric column become that column's exact median; types unchanged."""
     df = _distinct(spark, base_dir)
     cols = PR.numeric_columns(df)
-    row = df.agg(*[F.median(PR.col(c)).alias(f"m{i}") for i, c in enumerate(cols)]).first()
-    fills = {c: F.coalesce(PR.col(c), F.lit(row[f"m{i}"]).cast(df.schema[c].dataType))
-             for i, c in enumerate(cols) if row[f"m{i}"] is not None}
+    medians = column_medians(df, cols)
+    fills = {c: F.coalesce(PR.col(c), F.lit(m).cast(df.schema[c].dataType)) for c, m in medians.items()}
     return df.withColumns(fills).select(*df.columns)
 
 

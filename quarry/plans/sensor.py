@@ -17,6 +17,7 @@ from quarry.functions.parse import parse_number
 from quarry.operators import history as H
 from quarry.operators import panel as P
 from quarry.operators import profile as PR
+from quarry.operators import quantiles as QU
 from quarry.operators import scale as S
 from quarry.operators import stats as ST
 from quarry.operators.metrics import classification_report, regression_metrics
@@ -114,10 +115,12 @@ def readings_missing_by_variable(spark: SparkSession, base_dir: str) -> DataFram
 
 def variable_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     readings = inputs.parsed_readings(spark, base_dir)
-    return readings.groupBy("variable").agg(
+    moments = readings.groupBy("variable").agg(
         F.count("value").alias("n"), F.min("value").alias("min"), F.max("value").alias("max"),
-        F.avg("value").alias("mean"), F.median("value").alias("median"),
-        F.stddev_samp("value").alias("std"))
+        F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"))
+    medians = QU.quantiles_of_ranked(QU.ranked_values(readings, ["variable"], "value"), ["variable"], "value", [0.5])
+    return QU.same_keys(moments, medians, ["variable"]).select(
+        "variable", "n", "min", "max", "mean", F.col("quantiles")[0].alias("median"), "std")
 
 
 def daily_mood_entry_counts(spark: SparkSession, base_dir: str, variable: str = "mood") -> DataFrame:
@@ -183,8 +186,10 @@ def panel_summary_table(spark: SparkSession, base_dir: str) -> DataFrame:
     aggs = []
     for i, c in enumerate(spec.measures):
         aggs += [F.count(c).alias(f"{i}_n"), F.min(c).alias(f"{i}_min"), F.max(c).alias(f"{i}_max"),
-                 F.avg(c).alias(f"{i}_mean"), F.median(c).alias(f"{i}_median")]
-    long = PR.stack_rows(panel.agg(*aggs), spec.measures, ["n", "min", "max", "mean", "median"])
+                 F.avg(c).alias(f"{i}_mean")]
+    long = (PR.stack_rows(panel.agg(*aggs), spec.measures, ["n", "min", "max", "mean"])
+            .join(QU.column_quantiles(panel, spec.measures, [0.5]), "column", "left")
+            .withColumn("median", F.col("quantiles")[0]))
     desc = F.create_map(*[x for v in spec.variables for c in v.columns
                           for x in (F.lit(c), F.lit(v.description))])
     return long.select("column", "n", *[F.bround(k, 2).alias(k) for k in ("min", "max", "mean", "median")],
