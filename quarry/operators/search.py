@@ -61,20 +61,16 @@ def smoothed_rate(df: DataFrame, key: str, label: str, smoothing: float, prior:
             .withColumn(out, (F.col("bookings") + F.lit(smoothing * prior)) / (F.col("impressions") + F.lit(smoothing))))
 
 
-def candidate_features(impressions: DataFrame, prop_smoothing: float = 10.0,
-                       dest_smoothing: float = 20.0) -> DataFrame:
-    """The fifteen candidate features per ``(srch_id, prop_id)`` from unfilled columns."""
-    base = distinct_impressions(impressions.select(
-        "srch_id", "prop_id", "srch_destination_id", "price_usd", "prop_starrating",
-        "prop_review_score", "prop_location_score1", "prop_location_score2",
-        "srch_length_of_stay", "booking_bool"))
+def within_search_features(base: DataFrame) -> DataFrame:
+    """``base`` plus the candidate features that compare a property with the others of its search.
+    They need no labels."""
     g = "srch_id"
     price = F.col("price_usd")
     ppn = F.try_divide(price, F.col("srch_length_of_stay") + F.lit(0.001))
     ratio = F.try_divide(price, group_median(price, g) + F.lit(0.001))
     def nonnull(c):
         return F.count(c).over(Window.partitionBy(g))
-    within = (base
+    return (base
               .withColumn("price_per_night", ppn)
               .withColumn("__ratio", ratio)
               .withColumns({
@@ -91,7 +87,18 @@ def candidate_features(impressions: DataFrame, prop_smoothing: float = 10.0,
               })
               .withColumn("price_per_night_rel",
                           F.try_divide(F.col("price_per_night"), group_median(F.col("price_per_night"), g) + F.lit(0.001)))
-              .withColumn("cheap_and_good", F.col("price_rank") * F.col("star_diff_search")))
+              .withColumn("cheap_and_good", F.col("price_rank") * F.col("star_diff_search"))
+              .drop("__ratio"))
+
+
+def candidate_features(impressions: DataFrame, prop_smoothing: float = 10.0,
+                       dest_smoothing: float = 20.0) -> DataFrame:
+    """The fifteen candidate features per ``(srch_id, prop_id)`` from unfilled columns."""
+    base = distinct_impressions(impressions.select(
+        "srch_id", "prop_id", "srch_destination_id", "price_usd", "prop_starrating",
+        "prop_review_score", "prop_location_score1", "prop_location_score2",
+        "srch_length_of_stay", "booking_bool"))
+    within = within_search_features(base)
     prior = overall_rate(base)
     props = (base.groupBy("prop_id")
              .agg(F.avg("price_usd").alias("__prop_price"), F.count(F.lit(1)).alias("__n"),
@@ -103,7 +110,7 @@ def candidate_features(impressions: DataFrame, prop_smoothing: float = 10.0,
     # one row per property and per destination on the right; AQE broadcasts them when
     # their measured size allows and keeps a (skew-split) sort-merge join otherwise
     out = (within.join(props, "prop_id", "left").join(dests, "srch_destination_id", "left")
-           .withColumn("residual_price", price - F.col("__prop_price")))
+           .withColumn("residual_price", F.col("price_usd") - F.col("__prop_price")))
     return out.select("srch_id", "prop_id", *[F.col(c).cast("bigint" if c == "search_size" else "double").alias(c)
                                               for c in CANDIDATE_FEATURES])
 
