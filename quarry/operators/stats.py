@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.profile import col, stack_rows
@@ -235,6 +235,34 @@ def kernel_density(df: DataFrame, value: str, points: int = 200) -> DataFrame:
                     (F.coalesce(F.col("k"), F.lit(0.0)) / F.lit(norm)).alias("density")))
 
 
+def grouped_distributions(df: DataFrame, group: str, names: list[str], value: str, bins: int = 30) -> DataFrame:
+    """Histogram and Gaussian kernel density of each group in ``names``: ``lower``, ``upper``,
+    ``count`` and the ``density`` at the middle of every bin, empty ones included.
+
+    Bins are equal parts of the group's range. The density's bandwidth is ``s n^(-1/5)``; it is
+    null for a group without spread. Groups without a value are absent. All groups take two
+    passes, one for their ranges and one for all bins, and only sums are shuffled.
+    """
+    x = F.col(value)
+    rows = df.select(group, x.cast("double").alias(value)).where(F.col(group).isin(names) & x.isNotNull())
+    ranges = rows.groupBy(group).agg(F.min(value).alias("lo"), ((F.max(value) - F.min(value)) / bins).alias("width"),
+                                     F.count("*").alias("n"), F.stddev_samp(value).alias("s"))
+    ranges = ranges.withColumn("h", F.when(F.col("s") > 0, F.col("s") * F.pow("n", F.lit(-0.2))))
+    place = F.when(F.col("width") > 0, F.least(F.floor(F.round((x - F.col("lo")) / F.col("width"), 9)), F.lit(bins - 1))).otherwise(0)
+
+    def kernel(i: int) -> Column:
+        return F.exp(F.pow((F.col("lo") + (i + 0.5) * F.col("width") - x) / F.col("h"), 2) / -2)
+
+    # the broadcast side has at most one row per entry of ``names``
+    sums = rows.join(F.broadcast(ranges), group).withColumn("place", place).groupBy(group, "lo", "width", "n", "h").agg(
+        F.array(*[F.struct(F.count_if(F.col("place") == i).alias("count"), F.sum(kernel(i)).alias("kernels"))
+                  for i in range(bins)]).alias("bins"))
+    lower = F.col("lo") + F.col("bin") * F.col("width")
+    return sums.select("*", F.posexplode("bins").alias("bin", "found")).select(
+        group, "bin", F.round(lower, 9).alias("lower"), F.round(lower + F.col("width"), 9).alias("upper"), "found.count",
+        F.round(F.col("found.kernels") / (F.col("n") * F.col("h") * math.sqrt(2 * math.pi)), 12).alias("density"))
+
+
 def iqr_fences(df: DataFrame, group: str, value: str) -> DataFrame:
     """Per group: n, q1, q3 (interpolated), ``fence = q3 + 1.5 (q3 - q1)`` and the number of
     values above the fence. No rows are removed.

@@ -201,6 +201,17 @@ def panel_histogram(spark: SparkSession, base_dir: str, column: str = "mood_avg"
     return ST.histogram(panel.select(column).filter(F.col(column).isNotNull()), column, bins)
 
 
+def variable_distributions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each declared variable is distributed, over single readings (``level`` reading) and
+    over the daily means of each subject (``subject_day``)."""
+    names = inputs.panel_spec(spark, base_dir).names
+    readings = inputs.parsed_readings(spark, base_dir)
+    days = readings.groupBy("id", "date", "variable").agg(F.avg("value").alias("value"))
+    levels = [ST.grouped_distributions(rows, "variable", names, "value").select(F.lit(level).alias("level"), "*")
+              for level, rows in (("reading", readings), ("subject_day", days))]
+    return levels[0].unionByName(levels[1])
+
+
 def mood_normal_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     panel = daily_panel(spark, base_dir).select("mood_avg").filter(F.col("mood_avg").isNotNull())
     return ST.normal_fit(panel, "mood_avg", points=100, bins=30)

@@ -211,6 +211,21 @@ g AS (SELECT CAST(range AS INTEGER) AS point,
 SELECT point, gx AS x, sum(exp(-0.5 * pow((gx - v.x) / h, 2))) / (n * h * sqrt(2 * pi())) AS density
 FROM g, v GROUP BY point, gx, h, n"""
 
+VARIABLE_DISTRIBUTIONS = "WITH " + PARSED_READINGS_CTE + r""",
+known AS (SELECT * FROM parsed WHERE value IS NOT NULL AND variable IN (SELECT variable FROM variable_domains)),
+v AS (SELECT 'reading' AS level, variable, value AS x FROM known
+      UNION ALL SELECT 'subject_day', variable, avg(value) FROM known GROUP BY id, date, variable),
+g AS (SELECT level, variable, min(x) AS lo, (max(x) - min(x)) / 30 AS w, count(*) AS n,
+             nullif(stddev_samp(x), 0) * pow(count(*), -0.2) AS h FROM v GROUP BY ALL),
+b AS (SELECT g.*, CAST(range AS INTEGER) AS bin FROM g, range(30)),
+placed AS (SELECT level, variable, CASE WHEN w > 0 THEN least(floor(round((x - lo) / w, 9)), 29) ELSE 0 END AS bin,
+                  count(*) AS count FROM v JOIN g USING (level, variable) GROUP BY ALL),
+smooth AS (SELECT b.level, b.variable, b.bin, sum(exp(-0.5 * pow((lo + (b.bin + 0.5) * w - x) / h, 2))) / any_value(n * h * sqrt(2 * pi())) AS density
+           FROM b JOIN v USING (level, variable) GROUP BY ALL)
+SELECT level, variable, bin, round(lo + bin * w, 9) AS lower, round(lo + bin * w + w, 9) AS upper,
+       coalesce(count, 0) AS count, round(density, 12) AS density
+FROM b LEFT JOIN placed USING (level, variable, bin) JOIN smooth USING (level, variable, bin)"""
+
 PANEL_CORRELATIONS = "WITH " + PANEL_CTE + r""",
 numbered AS (SELECT row_number() OVER () AS rid, * FROM panel),
 long AS (

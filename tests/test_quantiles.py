@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.metrics import roc_auc
 from quarry.operators.quantiles import column_medians, column_quantiles, quantiles_of_ranked, ranked_values, running_totals
-from quarry.operators.stats import describe_numeric, iqr_fences
+from quarry.operators.stats import describe_numeric, grouped_distributions, iqr_fences
 
 SHARES = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
 
@@ -60,3 +60,14 @@ def test_auc_equals_comparing_all_pairs(spark):
         pairs = [1.0 if p > n else 0.5 if p == n else 0.0 for p in up for n in down]
         assert abs(got[g].auc - sum(pairs) / len(pairs)) < 1e-12
     assert got["c"].auc is None and (got["c"].n_positive, got["c"].n_negative) == (1, 0)
+
+
+def test_distributions_of_groups_without_spread(spark):
+    rows = [("a", 0.0), ("a", 10.0), ("a", 10.0), ("a", None), ("same", 3.0), ("same", 3.0), ("one", 1.0), ("other", 1.0), ("none", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {}
+    for r in grouped_distributions(df, "g", ["a", "same", "one", "none"], "x", bins=4).orderBy("g", "bin").collect():
+        got.setdefault(r.g, []).append(r)
+    assert {g: [r["count"] for r in rows] for g, rows in got.items()} == {"a": [1, 0, 0, 2], "same": [2, 0, 0, 0], "one": [1, 0, 0, 0]}
+    assert [(r.lower, r.upper) for r in got["a"]] == [(0.0, 2.5), (2.5, 5.0), (5.0, 7.5), (7.5, 10.0)]
+    assert all(r.density is None for g in ("same", "one") for r in got[g])

@@ -25,6 +25,7 @@ CASES = [
     ("panel_histogram", sensor.panel_histogram, sensor_sql.PANEL_HISTOGRAM),
     ("mood_normal_fit", sensor.mood_normal_fit, sensor_sql.MOOD_NORMAL_FIT),
     ("mood_density", sensor.mood_density, sensor_sql.MOOD_DENSITY),
+    ("variable_distributions", sensor.variable_distributions, sensor_sql.VARIABLE_DISTRIBUTIONS),
     ("panel_correlations", sensor.panel_correlations, sensor_sql.PANEL_CORRELATIONS),
     ("daily_mood_trend", sensor.daily_mood_trend, sensor_sql.DAILY_MOOD_TREND),
     ("extreme_mood_days", sensor.extreme_mood_days, sensor_sql.EXTREME_MOOD_DAYS),
