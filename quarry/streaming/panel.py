@@ -31,8 +31,8 @@ def panel_sink(state_dir: str, spec: P.PanelSpec) -> PartitionRecomputeSink:
 
     return PartitionRecomputeSink(
         state_dir, "date",
-        prepare=lambda batch: P.parse_readings(batch).select(*LOG_COLUMNS),
-        recompute=recompute, source=SENSOR_READINGS,
+        prepare=lambda batch: P.parse_readings(batch).select(*LOG_COLUMNS).where(F.col("variable").isin(spec.names)),
+        recompute=recompute, source=SENSOR_READINGS, same=["id", "time", "variable", "value"],
         side=P.quarantine_readings)
 
 

@@ -35,7 +35,8 @@ def _recompute(log: DataFrame) -> DataFrame:
 
 
 def rates_sink(state_dir: str) -> PartitionRecomputeSink:
-    return PartitionRecomputeSink(state_dir, "search_date", prepare=_prepare, recompute=_recompute, source=SCHEMAS["impressions"])
+    return PartitionRecomputeSink(state_dir, "search_date", prepare=_prepare, recompute=_recompute, source=SCHEMAS["impressions"],
+                                  same=["srch_id", "prop_id", "click_bool", "booking_bool"])
 
 
 def start_rates_stream(impressions: DataFrame, state_dir: str, available_now: bool = True,

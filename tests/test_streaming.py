@@ -12,6 +12,7 @@ from quarry.operators.order import seeded_uniform
 from quarry.plans import inputs, search, sensor
 from quarry.streaming import panel as SP
 from quarry.streaming import search_rates as SR
+from quarry.streaming.compaction import fold_stream_logs
 from tests.oracle import rows_equal
 
 
@@ -93,3 +94,40 @@ def test_streamed_rates_equal_batch_rates_after_restart(spark, request, scratch,
 def test_registered_stream_jobs_read_the_whole_table(spark, sf001):
     _same(SP.streaming_daily_panel(spark, sf001), sensor.daily_panel(spark, sf001), ["id", "date"])
     _same(SR.streaming_search_rates(spark, sf001), search.daily_click_booking_rates(spark, sf001), ["search_date"])
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_streams_go_on_after_their_logs_are_folded(spark, request, scratch, folder):
+    base = request.getfixturevalue(folder)
+    spec = inputs.panel_spec(spark, base)
+    states = [os.path.join(scratch, name) for name in ("panel", "rates")]
+
+    def take_in(i):
+        for table, name in ((inputs.sensor_readings, "readings"), (inputs.impressions, "impressions")):
+            _write_source(_chunks(table(spark, base), 3, 7)[i], os.path.join(scratch, name))
+        SP.start_panel_stream(SP.read_readings_stream(spark, os.path.join(scratch, "readings"), 1), spec, states[0]).awaitTermination()
+        SR.start_rates_stream(SR.read_impressions_stream(spark, os.path.join(scratch, "impressions"), 1), states[1]).awaitTermination()
+
+    take_in(slice(0, 2))
+    before = {(r.log, r.date): r.rows for r in _sizes(spark, spec, states).collect()}
+    folded = fold_stream_logs(spark, spec, *states).collect()
+    assert {(r.log, r.date): r.rows for r in folded} == before and {r.folders for r in folded} == {1}
+    logs = [SP.panel_sink(states[0], spec).log_path(spark), SR.rates_sink(states[1]).log_path(spark)]
+    fold_stream_logs(spark, spec, *states)
+    assert logs == [SP.panel_sink(states[0], spec).log_path(spark), SR.rates_sink(states[1]).log_path(spark)]
+    # a fold that stopped before its end left a part of a log that nothing refers to
+    spark.read.parquet(logs[0]).limit(3).write.parquet(os.path.join(states[0], "log-unfinished"))
+    take_in(slice(2, 4))
+    _same(SP.panel_table(spark, states[0], spec), sensor.daily_panel(spark, base), ["id", "date"])
+    _same(SR.rates_table(spark, states[1]), search.daily_click_booking_rates(spark, base), ["search_date"])
+    again = fold_stream_logs(spark, spec, *states)
+    assert again.where("folders <> 1").count() == 0
+    assert again.where("log = 'impressions'").agg(F.sum("rows")).first()[0] == inputs.impressions(spark, base).distinct().count()
+    parsed = inputs.parsed_readings(spark, base).where(F.col("variable").isin(spec.names))
+    assert again.where("log = 'readings'").agg(F.sum("rows")).first()[0] == parsed.select("id", "time", "variable", "value").distinct().count()
+
+
+def _sizes(spark, spec, states):
+    sinks = (("readings", SP.panel_sink(states[0], spec)), ("impressions", SR.rates_sink(states[1])))
+    parts = [sink.log_sizes(spark).select(F.lit(name).alias("log"), F.col(sink.key).alias("date"), "rows") for name, sink in sinks]
+    return parts[0].union(parts[1])
