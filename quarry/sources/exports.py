@@ -1,7 +1,8 @@
 """CSV exports read without losing or altering a character, with broken lines set aside.
 
-Quoted text may hold delimiters, doubled quotes and line breaks. A record can span lines, so one
-task reads a whole file; exports come in many files, which are read in parallel.
+Quoted text may hold delimiters, doubled quotes and line breaks. Where a record can span lines, one
+task reads a whole file; exports come in many files, which are read in parallel. Files whose records
+never span lines are split between tasks.
 """
 
 from __future__ import annotations
@@ -15,19 +16,27 @@ FORMAT = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n"}
 LINE = "_line"
 
 
-def read_export(spark: SparkSession, path: str, schema: T.StructType, keep_empty: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+def read_export(spark: SparkSession, path: str, schema: T.StructType, keep_empty: tuple[str, ...] = (), by_name: bool = False,
+                null_text: str = "", multi_line: bool = True) -> tuple[DataFrame, DataFrame]:
     """The rows of all files under ``path``, typed by ``schema``, and the broken ones as ``line``.
 
-    Columns go by their order; header names don't matter. An empty field is null, except in the
-    text columns ``keep_empty``. Lines with too few or too many fields, and those with a field
-    that doesn't fit its type, are broken.
+    Columns go by their order, whatever the header says, or with ``by_name`` by the header, which
+    must then be the same in all files and name every column of ``schema``. An empty field is null,
+    except in the text columns ``keep_empty``, and so is a field that reads ``null_text``. Lines with
+    too few or too many fields, and those with a field that doesn't fit its type, are broken.
+    ``multi_line`` tells whether quoted text may hold line breaks.
     """
-    text = T.StructType([*(T.StructField(field.name, T.StringType()) for field in schema), T.StructField(LINE, T.StringType())])
-    raw = spark.read.schema(text).options(multiLine=True, columnNameOfCorruptRecord=LINE, **FORMAT).csv(path)
-    typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in schema}
+    names = spark.read.options(multiLine=multi_line, **FORMAT).csv(path).columns if by_name else schema.names
+    if missing := set(schema.names) - set(names):
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    text = T.StructType([*(T.StructField(name, T.StringType()) for name in names), T.StructField(LINE, T.StringType())])
+    raw = spark.read.schema(text).options(multiLine=multi_line, columnNameOfCorruptRecord=LINE, enforceSchema=not by_name, **FORMAT).csv(path)
+    given = {field.name: F.nullif(F.col(field.name), F.lit(null_text)) for field in schema}
+    typed = {field.name: given[field.name].try_cast(field.dataType) for field in schema}
     unfit = F.lit(False)
     for name, value in typed.items():
-        unfit |= F.col(name).isNotNull() & value.isNull()
+        unfit |= given[name].isNotNull() & value.isNull()
     broken = F.col(LINE).isNotNull() | unfit
     rows = raw.where(~broken).select(*[(F.coalesce(value, F.lit("")) if name in keep_empty else value).alias(name) for name, value in typed.items()])
-    return rows, raw.where(broken).select(F.coalesce(LINE, F.to_csv(F.struct(*typed), {"escape": '"'})).alias("line"))
+    whole = F.to_csv(F.struct(*names), {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
+    return rows, raw.where(broken).select(F.coalesce(LINE, whole).alias("line"))
