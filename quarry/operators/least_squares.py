@@ -13,7 +13,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: A column adds nothing if less than this share of its length is new.
@@ -21,11 +21,12 @@ DEPENDENT = 1e-10
 _MERGES = 64
 
 
-def _reduced(parts: Sequence[np.ndarray]) -> np.ndarray:
+def reduced(parts: Sequence[np.ndarray]) -> np.ndarray:
+    """One factor for all rows that ``parts`` stand for."""
     return np.linalg.qr(np.vstack(parts), "r")
 
 
-def triangular_factors(df: DataFrame, columns: Sequence[str], group: str) -> DataFrame:
+def triangular_factors(df: DataFrame, columns: Sequence[str | Column], group: str) -> DataFrame:
     """``group, factor``: for each value of ``group`` the factor of ``[1, *columns]``, row by row.
 
     A null or NaN in ``columns`` counts as 0. The target goes last. A task keeps one factor for
@@ -33,7 +34,7 @@ def triangular_factors(df: DataFrame, columns: Sequence[str], group: str) -> Dat
     """
     width = len(columns) + 1
     kind = df.schema[group].dataType.simpleString()
-    cells = [F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)) for c in columns]
+    cells = [F.coalesce(F.nanvl((F.col(c) if isinstance(c, str) else c).cast("double"), F.lit(0.0)), F.lit(0.0)) for c in columns]
     rows = df.select(F.col(group).alias("group"), F.array(F.lit(1.0), *cells).alias("row"))
 
     def frame(held: dict, part: int) -> pd.DataFrame:
@@ -43,12 +44,12 @@ def triangular_factors(df: DataFrame, columns: Sequence[str], group: str) -> Dat
         held = {}
         for batch in batches:
             for name, own in batch.groupby("group")["row"]:
-                held[name] = _reduced([*([held[name]] if name in held else []), np.stack(own.to_list())])
+                held[name] = reduced([*([held[name]] if name in held else []), np.stack(own.to_list())])
         if held:
             yield frame(held, TaskContext.get().partitionId() % _MERGES)
 
     def merge(parts: pd.DataFrame) -> pd.DataFrame:
-        return frame({parts["group"].iloc[0]: _reduced([own.reshape(-1, width) for own in parts["factor"]])}, 0)
+        return frame({parts["group"].iloc[0]: reduced([own.reshape(-1, width) for own in parts["factor"]])}, 0)
 
     schema = f"group {kind}, part int, factor array<double>"
     factors = rows.where(F.col("group").isNotNull()).mapInPandas(reduce_rows, schema)
@@ -64,7 +65,7 @@ def fit(factors: Sequence[np.ndarray], chosen: Sequence[int]) -> np.ndarray:
     A column that is constant or a linear combination of those chosen before it gets 0, like all
     columns not chosen.
     """
-    table = _reduced(factors)
+    table = reduced(factors)
     used, basis = [], np.zeros((len(table), 0))
     for i in (0, *chosen):
         left = table[:, i]
@@ -83,3 +84,18 @@ def mean_squared_error(factors: Sequence[np.ndarray], coefficients: np.ndarray)
     """Of the rows that ``factors`` stand for; None without rows."""
     rows = sum(float(np.sum(factor[:, 0] ** 2)) for factor in factors)
     return sum(float(np.sum((factor @ np.append(coefficients, -1)) ** 2)) for factor in factors) / rows if rows else None
+
+
+def ridge_fits(factor: np.ndarray, penalties: Sequence[float]) -> list[np.ndarray]:
+    """Coefficients of ``[1, *columns]`` under each penalty. Columns count as scaled to variance one,
+    a penalty as that many rows; the intercept goes free and constant columns get 0."""
+    rows, means, centred = factor[0, 0] ** 2, factor[0, 1:] / factor[0, 0], factor[1:, 1:]
+    scale = np.linalg.norm(centred[:, :-1], axis=0) / np.sqrt(rows)
+    varies = scale > DEPENDENT * (np.abs(means[:-1]) + scale)
+    scale = np.where(varies, scale, 1)
+    left, sizes, right = np.linalg.svd(np.where(varies, centred[:, :-1], 0) / scale, full_matrices=False)
+    out = []
+    for penalty in penalties:
+        weights = right.T @ (sizes / (sizes**2 + penalty) * (left.T @ centred[:, -1])) / scale
+        out.append(np.concatenate([[means[-1] - means[:-1] @ weights], weights]))
+    return out
