@@ -60,6 +60,16 @@ def _packed(rows: DataFrame, block: str, dimension: int) -> DataFrame:
     return rows.groupBy(block).applyInArrow(pack, f"{block} int, ids binary, vectors binary")
 
 
+def visits(blocks: DataFrame, index: DataFrame, parts: int) -> DataFrame:
+    """Each block of queries beside each part of the index.
+
+    A merge join keeps the copies of the blocks, one for each part, in the shuffle. A broadcast
+    would gather them all in the driver, where they grow with the square of the table.
+    """
+    copies = blocks.selectExpr("ids as query_ids", "vectors as query_vectors", f"explode(sequence(0, {parts - 1})) as part")
+    return copies.join(index.hint("merge"), "part")
+
+
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 5, pivots: int = 512, nearest_pivots: int = 64,
                     compared_share: float = 0.2, least_compared: int = 500, part_rows: int = 8192,
                     id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
@@ -108,8 +118,6 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 5, pivo
 
     index = _packed(rows.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")), "part", dimension)
     blocks = _packed(asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(-(-parts // 16))).cast("int")), "block", dimension)
-    visits = (blocks.selectExpr("ids as query_ids", "vectors as query_vectors", f"explode(sequence(0, {parts - 1})) as part")
-              .join(index, "part"))
-    found = saved(visits.mapInArrow(search, "query_id long, vec_id long, score double"))
+    found = saved(visits(blocks, index, parts).mapInArrow(search, "query_id long, vec_id long, score double"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")

@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from quarry.llm.permutation_index import nearest_vectors
+from quarry.llm.permutation_index import nearest_vectors, visits
 from quarry.llm.pitman_yor import _ASKED, _add_up, _asked, _partitions, draw_tables, score_texts, unpacked
 from quarry.llm.quality import fit_quality, fit_trees, score_quality
 
@@ -116,3 +116,11 @@ def test_neighbours_against_brute_force(spark):
         hits += len(set(best) & {i for _, i, _ in found})
     assert hits / 150 >= 0.9
     assert nearest_vectors(table.where("false"), table.where("false")).count() == 0
+
+
+def test_query_blocks_are_not_gathered_in_the_driver(spark):
+    blocks = spark.createDataFrame([(0, b"i", b"v")], "block int, ids binary, vectors binary")
+    index = spark.createDataFrame([(part, b"i", b"v") for part in range(4)], "part int, ids binary, vectors binary")
+    met = visits(blocks, index, 4)
+    assert sorted(row.part for row in met.collect()) == [0, 1, 2, 3]
+    assert "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()
