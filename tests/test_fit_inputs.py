@@ -26,3 +26,7 @@ def test_imputation_models_fit_a_small_panel_in_few_parts(spark, monkeypatch):
     filled = PM.model_fill_columns(days, ["a", "b"], {"a": "random_forest"}, num_trees=3)
     assert filled.where("a__pred is not null").count() == 60
     assert parts == [4]
+
+
+def test_deep_forests_do_not_ship_their_trees():
+    assert M.forest("y", max_depth=M.MAX_TREE_DEPTH).getCacheNodeIds()
