@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from quarry.operators import panel as P
 from quarry.operators import parts
 from quarry.operators import search as SE
 
@@ -17,3 +18,14 @@ def test_searches_are_dealt_by_their_number_of_rows(spark, monkeypatch):
     rows = SE.distinct_impressions(shown.union(shown))
     assert rows.rdd.getNumPartitions() == 40
     assert rows.count() == 200
+
+
+def test_readings_are_dealt_by_their_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(parts, "ROWS_PER_PART", 10)
+    spec = P.PanelSpec((P.VariableSpec("mood", 1.0, 10.0, P.MEAN_STD, False, "mood"),))
+    readings = spark.range(300).select(
+        F.concat(F.lit("s"), F.col("id") % 30).alias("id"), F.lit("2014-03-01").cast("date").alias("date"),
+        F.timestamp_seconds(F.lit(1393632000) + F.col("id")).alias("time"), F.lit("mood").alias("variable"), F.lit(5.0).alias("value"))
+    rows = P.declared_readings(readings.union(readings), spec)
+    assert rows.rdd.getNumPartitions() == 60
+    assert rows.count() == 300
