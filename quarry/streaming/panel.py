@@ -67,7 +67,7 @@ def quarantine_table(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def streaming_daily_panel(spark: SparkSession, base_dir: str, state_dir: str | None = None,
-                          max_files_per_trigger: int = 1) -> DataFrame:
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Consume ``sensor_readings`` under ``base_dir`` as a stream until nothing is left,
     then return the maintained panel. A given ``state_dir`` resumes an earlier run."""
     spec = inputs.panel_spec(spark, base_dir)

@@ -85,11 +85,12 @@ class PartitionRecomputeSink:
         return os.path.join(self.state_dir, "checkpoint")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # the batch itself is not kept: reading its files again for the side rows costs less than
+        # storing all of its columns
+        rows = self.prepare(batch).withColumn(BATCH, F.lit(batch_id)).persist()
         try:
             if self.side is not None:
                 _overwrite_partitions(self.side(batch).withColumn(BATCH, F.lit(batch_id)), self.side_path, [BATCH])
-            rows = self.prepare(batch).withColumn(BATCH, F.lit(batch_id)).persist()
             if rows.isEmpty():
                 return
             log_path = self.log_path(batch.sparkSession)
@@ -97,10 +98,10 @@ class PartitionRecomputeSink:
             touched = rows.select(self.key).distinct()
             log = batch.sparkSession.read.parquet(log_path).join(touched, self.key, "left_semi")
             result = self.recompute(log.drop(BATCH))
-            _overwrite_partitions(result, self.result_path, [self.key])
-            rows.unpersist()
+            # without this, every task writes a file for every key value
+            _overwrite_partitions(result.hint("rebalance", self.key), self.result_path, [self.key])
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
     def result(self, spark) -> DataFrame:
         """The maintained table (empty until the first batch with rows commits)."""

@@ -96,6 +96,20 @@ def test_registered_stream_jobs_read_the_whole_table(spark, sf001):
     _same(SR.streaming_search_rates(spark, sf001), search.daily_click_booking_rates(spark, sf001), ["search_date"])
 
 
+def test_small_files_share_a_batch_and_each_date_has_one_result_file(spark, sf0001, scratch):
+    src = {name: os.path.join(scratch, name) for name in ("sensor_readings.parquet", "impressions.parquet")}
+    _write_source(_chunks(inputs.sensor_readings(spark, sf0001), 3, 7), src["sensor_readings.parquet"])
+    _write_source(_chunks(inputs.impressions(spark, sf0001), 3, 7), src["impressions.parquet"])
+    shutil.copy(os.path.join(sf0001, "variable_domains.parquet"), scratch)
+    for job, batch_job, key in ((SP.streaming_daily_panel, sensor.daily_panel, ["id", "date"]),
+                                (SR.streaming_search_rates, search.daily_click_booking_rates, ["search_date"])):
+        state = os.path.join(scratch, job.__name__)
+        _same(job(spark, scratch, state), batch_job(spark, sf0001), key)
+        assert [n for n in os.listdir(os.path.join(state, "checkpoint", "commits")) if n.isdigit()] == ["0"]
+        files = [f for _, _, names in os.walk(os.path.join(state, "result")) for f in names if f.endswith(".parquet")]
+        assert len(files) == len({r[key[-1]] for r in batch_job(spark, sf0001).collect()})
+
+
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
 def test_streams_go_on_after_their_logs_are_folded(spark, request, scratch, folder):
     base = request.getfixturevalue(folder)
