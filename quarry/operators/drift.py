@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.quantiles import running_totals
+from quarry.session import checkpoint_dir
 
 
 def column_drift(left: DataFrame, right: DataFrame, numbers: list[str], codes: list[str]) -> DataFrame:
@@ -24,8 +25,10 @@ def column_drift(left: DataFrame, right: DataFrame, numbers: list[str], codes: l
         cell += [F.struct(F.lit(c).alias("column"), F.lit(None).cast("double").alias("value"), F.col(c).cast("long").alias("code")) for c in codes]
         return df.select(F.explode(F.array(*cell)).alias("cell")).select("cell.*", F.lit(is_left).alias("left"), F.lit(1 - is_left).alias("right"))
 
+    checkpoint_dir(left.sparkSession)
+    # stored, as they are read three times below and far fewer than the cells
     counts = (cells(left, 1).unionByName(cells(right, 0)).groupBy("column", "value", "code")
-              .agg(F.sum("left").alias("left"), F.sum("right").alias("right")))
+              .agg(F.sum("left").alias("left"), F.sum("right").alias("right")).checkpoint())
     missing = F.col("value").isNull() & F.col("code").isNull()
     sums = counts.groupBy("column").agg(*[F.sum(side).alias(f"{side}_rows") for side in ("left", "right")],
                                         *[F.sum(F.when(missing, F.col(side)).otherwise(0)).alias(f"{side}_nulls") for side in ("left", "right")])

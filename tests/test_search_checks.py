@@ -35,3 +35,16 @@ def test_drift_by_hand(spark):
     assert got == {"x": (0.5, 0.0, 0.5), "gone": (1.0, 0.0, None), "code": (0.0, 0.0, 0.5)}
     assert {r.distance for r in column_drift(left, left, ["x"], ["code"]).collect()} == {0.0}
     assert {tuple(r[1:]) for r in column_drift(left.limit(0), right, ["x"], ["code"]).collect()} == {(None, 0.0, None)}
+
+
+def test_drift_reads_each_table_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.createDataFrame([(1.0, 1), (2.0, 1), (2.0, 3)], "x double, code long")
+    column_drift(rows.mapInPandas(counted, rows.schema), rows, ["x"], ["code"]).collect()
+    assert seen.value == 3
