@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from quarry.models import fit as M
+from quarry.plans import booking_models as BM
 from quarry.plans import panel_models as PM
 
 
@@ -30,3 +31,18 @@ def test_imputation_models_fit_a_small_panel_in_few_parts(spark, monkeypatch):
 
 def test_deep_forests_do_not_ship_their_trees():
     assert M.forest("y", max_depth=M.MAX_TREE_DEPTH).getCacheNodeIds()
+
+
+def test_booking_rows_are_stored_before_they_are_split(spark, sf0001, monkeypatch, capsys):
+    split = BM.S.stratified_split
+
+    def noted(df, *settings):
+        df.select("srch_id").explain()
+        return split(df, *settings)
+
+    monkeypatch.setattr(BM.S, "stratified_split", noted)
+    rows = BM._modelling_rows(spark, sf0001, 0.5, seed=7)
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan
+    assert "Join" not in plan
+    assert {r["split"] for r in rows.select("split").distinct().collect()} == {"train", "test"}
